@@ -60,15 +60,27 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a money column, exact to a millionth and independent of row order.
+
+    Floating-point sums change in the last bits with the order rows arrive in,
+    which varies with partitioning; summing as a decimal makes totals, and the
+    ranks and thresholds applied to them, the same on every run.
+    """
+    return F.sum(col(c).cast("decimal(24,6)")).cast("double")
+
+
 def round1(c: str | Column) -> Column:
     """Round to one decimal, halves away from zero.
 
-    Written out as floor arithmetic so every engine agrees on the last digit.
+    Written out as floor arithmetic so every engine agrees on the last digit;
+    the 1e-9 absorbs float noise so a mean that is exactly x.x5 on paper
+    rounds up whatever order its terms were added in.
     """
     x = col(c)
     return (
-        F.when(x < 0, -F.floor(-x * 10 + 0.5))
-        .otherwise(F.floor(x * 10 + 0.5))
+        F.when(x < 0, -F.floor(-x * 10 + 0.5 + 1e-9))
+        .otherwise(F.floor(x * 10 + 0.5 + 1e-9))
         .cast("double")
         / 10
     )

@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.functions.columns import count_if, decimal_text, midnight, pct, ratio, year_month
+from memberlens.functions.columns import count_if, decimal_text, exact_sum, midnight, pct, ratio, year_month
 from memberlens.operators.ranking import lookback, moving_average, rank_rows
 from memberlens.operators.sequence import sequence_rows
 from memberlens.settings import DEFAULT, Settings
 
-NEGATIVE = F.col("sentiment_clean") == "negative"
+
+
+def negative():
+    """Calls whose cleaned sentiment is negative."""
+    return F.col("sentiment_clean") == "negative"
 
 LEAKAGE_GRAIN = ["call_date", "call_topic", "plan_type", "segment", "tenure_bucket", "failed_interaction_type"]
 DEMAND_GRAIN = ["call_date", "call_topic", "plan_type", "segment", "tenure_bucket"]
@@ -31,9 +35,9 @@ def digital_call_leakage(calls: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("leakage_count"),
             F.avg("handle_time_minutes").alias("avg_handle_time"),
-            F.sum("estimated_call_cost").alias("total_cost"),
+            exact_sum("estimated_call_cost").alias("total_cost"),
             F.countDistinct("member_id").alias("unique_members"),
-            count_if(NEGATIVE).alias("negative_sentiment_count"),
+            count_if(negative()).alias("negative_sentiment_count"),
             count_if(F.col("resolved")).alias("resolved_count"),
         )
     )
@@ -54,10 +58,10 @@ def repeat_calls_analysis(calls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_calls"),
         count_if(F.col("is_repeat_call")).alias("repeat_calls"),
         F.countDistinct("member_id").alias("unique_members"),
-        count_if(NEGATIVE).alias("negative_calls"),
+        count_if(negative()).alias("negative_calls"),
         count_if(F.col("sentiment_clean") == "positive").alias("positive_calls"),
         F.avg("handle_time_minutes").alias("avg_handle_time"),
-        F.sum("estimated_call_cost").alias("total_cost"),
+        exact_sum("estimated_call_cost").alias("total_cost"),
         count_if(F.col("transferred")).alias("transferred_calls"),
         count_if(~F.col("resolved")).alias("unresolved_calls"),
     )
@@ -112,9 +116,9 @@ def top_opportunities(calls: DataFrame, n: int = 20, settings: Settings = DEFAUL
     agg = _with_latest_date(calls).groupBy("call_topic").agg(
         F.count(F.lit(1)).alias("call_volume"),
         count_if(F.col("is_digital_leakage")).alias("avoidable_calls"),
-        F.sum("estimated_call_cost").alias("total_cost"),
+        exact_sum("estimated_call_cost").alias("total_cost"),
         F.avg("handle_time_minutes").alias("avg_handle_time"),
-        count_if(NEGATIVE).alias("_negative"),
+        count_if(negative()).alias("_negative"),
         count_if(F.col("is_repeat_call")).alias("_repeat"),
         *_trend_counts(calls),
     )
@@ -171,9 +175,9 @@ def executive_kpis(calls: DataFrame, digital: DataFrame) -> DataFrame:
     daily = calls.groupBy("call_date").agg(
         F.count(F.lit(1)).alias("total_calls"),
         count_if(F.col("is_repeat_call")).alias("repeat_calls"),
-        count_if(NEGATIVE).alias("negative_emotion_calls"),
+        count_if(negative()).alias("negative_emotion_calls"),
         F.avg("handle_time_minutes").alias("avg_handle_time"),
-        F.sum("estimated_call_cost").alias("estimated_daily_call_cost"),
+        exact_sum("estimated_call_cost").alias("estimated_daily_call_cost"),
         count_if(F.col("is_digital_leakage")).alias("digital_leakage_calls"),
         F.countDistinct("member_id").alias("unique_calling_members"),
     )
@@ -287,7 +291,7 @@ def current_week_leakage(leakage: DataFrame, as_of=None, days: int = 7) -> DataF
     recent = lookback(leakage, "call_date", days, as_of)
     return recent.groupBy("call_topic", "plan_type").agg(
         F.sum("leakage_count").alias("total_leakage"),
-        F.sum("total_cost").alias("total_cost"),
+        exact_sum("total_cost").alias("total_cost"),
         F.avg("avg_handle_time").alias("avg_handle_time"),
     ).orderBy(F.col("total_cost").desc_nulls_last(), "call_topic", "plan_type")
 
@@ -308,7 +312,7 @@ def high_risk_segments(demand: DataFrame, repeat_over: float = 30.0, negative_ov
         F.count(F.lit(1)).alias("call_count"),
         F.avg("repeat_call_rate").alias("avg_repeat_rate"),
         F.avg("negative_sentiment_pct").alias("avg_negative_pct"),
-        F.sum("total_cost").alias("total_cost"),
+        exact_sum("total_cost").alias("total_cost"),
     )
     return agg.where((F.col("avg_repeat_rate") > repeat_over) | (F.col("avg_negative_pct") > negative_over)).orderBy(
         F.col("total_cost").desc_nulls_last(), "plan_type", "segment"

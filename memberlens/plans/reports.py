@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions import rules as R
-from memberlens.functions.columns import money, round1
+from memberlens.functions.columns import exact_sum, money, round1
 from memberlens.operators.intervals import interval_join
 from memberlens.operators.ranking import label_position, lookback, top_n
 
@@ -89,7 +89,7 @@ def _segment_summary(demand: DataFrame, as_of, lookback_days: int) -> DataFrame:
         F.sum("negative_calls").alias("negative_calls"),
         F.avg("negative_sentiment_pct").alias("avg_negative_pct"),
         F.avg("repeat_call_rate").alias("avg_repeat_rate"),
-        F.sum("total_cost").alias("total_cost"),
+        exact_sum("total_cost").alias("total_cost"),
     ).where(F.col("avg_negative_pct") > 30)
 
 
@@ -139,7 +139,7 @@ def leaking_journeys(leakage: DataFrame, as_of=None, lookback_days: int = 30, n:
         F.col("failed_interaction_type").alias("digital_journey"), F.col("call_topic").alias("resulting_call_topic")
     ).agg(
         F.sum("leakage_count").alias("total_leakage_calls"),
-        F.sum("total_cost").alias("_cost"),
+        exact_sum("total_cost").alias("_cost"),
         F.avg("avg_handle_time").alias("_aht"),
         F.avg("negative_sentiment_pct").alias("_neg"),
         F.countDistinct("year_month").alias("months_active"),
@@ -158,7 +158,7 @@ def leakage_summary(leakage: DataFrame, kpis: DataFrame, as_of=None, lookback_da
     rows = _typed_leakage(leakage, as_of, lookback_days)
     summary = rows.agg(
         F.sum("leakage_count").alias("total_leakage"),
-        F.sum("total_cost").alias("total_cost"),
+        exact_sum("total_cost").alias("total_cost"),
         F.avg("avg_handle_time").alias("avg_handle_time"),
         F.countDistinct("failed_interaction_type").alias("unique_failure_types"),
         F.countDistinct("call_topic").alias("unique_call_topics"),
@@ -173,7 +173,7 @@ def leakage_summary(leakage: DataFrame, kpis: DataFrame, as_of=None, lookback_da
 def top_failure_types(leakage: DataFrame, as_of=None, lookback_days: int = 30, n: int = 5) -> DataFrame:
     rows = _typed_leakage(leakage, as_of, lookback_days)
     agg = rows.groupBy("failed_interaction_type").agg(
-        F.sum("leakage_count").alias("leakage_count"), F.sum("total_cost").alias("total_cost")
+        F.sum("leakage_count").alias("leakage_count"), exact_sum("total_cost").alias("total_cost")
     )
     return top_n(agg, [F.col("leakage_count").desc(), F.col("failed_interaction_type").asc()], n)
 
@@ -181,7 +181,7 @@ def top_failure_types(leakage: DataFrame, as_of=None, lookback_days: int = 30, n
 def leakage_flows(leakage: DataFrame, as_of=None, lookback_days: int = 30, n: int = 10) -> DataFrame:
     rows = _typed_leakage(leakage, as_of, lookback_days)
     agg = rows.groupBy("failed_interaction_type", "call_topic").agg(
-        F.sum("leakage_count").alias("leakage_count"), F.sum("total_cost").alias("total_cost")
+        F.sum("leakage_count").alias("leakage_count"), exact_sum("total_cost").alias("total_cost")
     )
     order = [F.col("leakage_count").desc()] + _asc(["failed_interaction_type", "call_topic"])
     return top_n(agg, order, n)
@@ -258,7 +258,7 @@ def tenure_comparison(demand: DataFrame, as_of=None, lookback_days: int = 30) ->
         F.avg("repeat_call_rate").alias("_repeat"),
         F.avg("negative_sentiment_pct").alias("_negative"),
         F.avg("resolution_rate").alias("_resolution"),
-        F.sum("total_cost").alias("_cost"),
+        exact_sum("total_cost").alias("_cost"),
     )
     out = agg.select(
         "tenure_bucket", "total_calls",
@@ -279,7 +279,7 @@ def tenure_gap(demand: DataFrame, as_of=None, lookback_days: int = 30) -> DataFr
         return [
             F.avg(F.when(cond, F.col("repeat_call_rate"))).alias(f"{prefix}_repeat_rate"),
             F.avg(F.when(cond, F.col("negative_sentiment_pct"))).alias(f"{prefix}_negative_pct"),
-            F.try_divide(F.sum(F.when(cond, F.col("total_cost"))), F.sum(F.when(cond, F.col("total_calls")))).alias(
+            F.try_divide(exact_sum(F.when(cond, F.col("total_cost"))), F.sum(F.when(cond, F.col("total_calls")))).alias(
                 f"{prefix}_cost_per_call"
             ),
             F.count(F.when(cond, F.lit(1))).alias(f"_{prefix}_rows"),
@@ -378,7 +378,7 @@ def calendar_kpi_average(kpis: DataFrame, days: int = 7) -> DataFrame:
 
 def costliest_topics(calls: DataFrame, n: int = 10) -> DataFrame:
     agg = calls.groupBy("call_topic").agg(
-        F.sum("estimated_call_cost").alias("total_cost"), F.count(F.lit(1)).alias("call_count")
+        exact_sum("estimated_call_cost").alias("total_cost"), F.count(F.lit(1)).alias("call_count")
     )
     return top_n(agg, [F.col("total_cost").desc_nulls_last(), F.col("call_topic").asc_nulls_first()], n)
 

@@ -223,12 +223,12 @@ def leakage_flows(spark, root, as_of=None):
     return reports.leakage_flows(Layers(spark, root).leakage, as_of)
 
 
-def abandonment_to_call(spark, root, as_of=None, min_count: int = 10):
-    return reports.abandonment_to_call(Layers(spark, root).timeline, as_of, min_count=min_count)
+def abandonment_to_call(spark, root, as_of=None, lookback_days: int = 30, min_count: int = 10):
+    return reports.abandonment_to_call(Layers(spark, root).timeline, as_of, lookback_days, min_count=min_count)
 
 
-def abandonment_hotspots(spark, root, as_of=None, min_count: int = 10):
-    return reports.abandonment_hotspots(Layers(spark, root).timeline, as_of, min_count=min_count)
+def abandonment_hotspots(spark, root, as_of=None, lookback_days: int = 30, min_count: int = 10):
+    return reports.abandonment_hotspots(Layers(spark, root).timeline, as_of, lookback_days, min_count=min_count)
 
 
 def denial_followup_calls(spark, root):
