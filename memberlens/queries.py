@@ -15,8 +15,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from memberlens.plans import gold, quality, reports, silver
+from memberlens.plans import gold, history, quality, reports, silver
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -314,3 +315,36 @@ def feed_validation(spark, root):
     layers = Layers(spark, root)
     return quality.feed_validation(layers.raw["call_center"], layers.members)
 
+
+
+# Keyed history -------------------------------------------------------------------------------
+
+def _load_window(rows: DataFrame, t1, t2):
+    """Bounds as columns: ``t2`` defaults to the latest load and ``t1`` to 30 days before it."""
+    bounds = rows.agg(F.max("ingestion_timestamp").alias("_last"))
+    hi = F.col("_last") if t2 is None else F.lit(t2).cast("timestamp")
+    lo = hi - F.expr("INTERVAL 30 DAYS") if t1 is None else F.lit(t1).cast("timestamp")
+    return rows.crossJoin(F.broadcast(bounds)), lo, hi
+
+
+def table_changes(spark, root, t1=None, t2=None):
+    """Claims inserted, deleted or updated between the current claims as of ``t1`` and ``t2``."""
+    raw = read_feeds(spark, root, ["claims"])["claims"].select(*silver.raw_columns("claims"))
+    rows, lo, hi = _load_window(raw, t1, t2)
+    old = silver.current_rows(rows.where(F.col("ingestion_timestamp") <= lo), "claims")
+    new = silver.current_rows(rows.where(F.col("ingestion_timestamp") <= hi), "claims")
+    compare = [f.name for f in silver.FEED_SCHEMAS["claims"].fields]
+    return history.table_changes(old, new, "claim_id", compare, report="status")
+
+
+def batch_replay_upsert(spark, root):
+    """Per call-center load batch, in load order: rows, keys inserted and updated by merging
+    it into the running table, and the table's keys afterwards."""
+    calls = read_feeds(spark, root, ["call_center"])["call_center"]
+    return history.replay_stats(calls, "call_id")
+
+
+def member_history_scd2(spark, root):
+    """Type 2 history of member plan, segment, state and ZIP."""
+    members = read_feeds(spark, root, ["members"])["members"].select(*silver.raw_columns("members"))
+    return history.scd2_history(members, "member_id", ["plan_type", "segment", "state", "zip_code"])
