@@ -35,11 +35,15 @@ def sequence_rows(
     seq_col: str = "seq",
     prev: Sequence[str] = (),
     prev_prefix: str = "prev_",
+    carry: Sequence[str] = (),
+    carry_prefix: str = "last_",
     slot_seconds: int = DAY,
 ) -> DataFrame:
     """Add ``seq_col`` (1, 2, ... per ``keys`` ordered by ``ts`` then ``tiebreak``,
-    NULLs first) and, for each column in ``prev``, ``prev_prefix + column`` holding
-    that column's value on the row before (NULL on the first row).
+    NULLs first); for each column in ``prev``, ``prev_prefix + column`` holding
+    that column's value on the row before (NULL on the first row); and for each
+    column in ``carry``, ``carry_prefix + column`` holding its last non-NULL value
+    at or before the row.
 
     NULL key values form a group of their own.
     """
@@ -52,11 +56,16 @@ def sequence_rows(
     local = slotted.withColumn("_lseq", F.row_number().over(w_local))
     for c in prev:
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
+    upto = w_local.rowsBetween(Window.unboundedPreceding, 0)
+    for c in carry:
+        local = local.withColumn(f"_lcarry_{c}", F.last(c, ignorenulls=True).over(upto))
 
     rank_key = F.struct(*[F.col(c) for c in order_cols])
     aggs = [F.count(F.lit(1)).alias("_n")]
     if prev:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in prev]), rank_key).alias("_last"))
+    for c in carry:
+        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank_key)).alias(f"_slot_{c}"))
     summary = slotted.groupBy(*keys, "_slot").agg(*aggs)
     w_slots = Window.partitionBy(*keys).orderBy(F.col("_slot").asc_nulls_first())
     summary = summary.withColumn(
@@ -65,11 +74,15 @@ def sequence_rows(
     )
     if prev:
         summary = summary.withColumn("_before", F.lag("_last").over(w_slots))
+    earlier = w_slots.rowsBetween(Window.unboundedPreceding, -1)
+    for c in carry:
+        summary = summary.withColumn(f"_cbefore_{c}", F.last(f"_slot_{c}", ignorenulls=True).over(earlier))
     summary = summary.select(
         *[F.col(k).alias(f"_s_{k}") for k in keys],
         F.col("_slot").alias("_s_slot"),
         "_offset",
         *(["_before"] if prev else []),
+        *[f"_cbefore_{c}" for c in carry],
     )
 
     cond = [local[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys] + [
@@ -82,6 +95,9 @@ def sequence_rows(
             f"{prev_prefix}{c}",
             F.when(F.col("_lseq") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_lprev_{c}")),
         )
+    for c in carry:
+        out = out.withColumn(f"{carry_prefix}{c}", F.coalesce(F.col(f"_lcarry_{c}"), F.col(f"_cbefore_{c}")))
     drop = ["_slot", "_lseq", "_offset", *[f"_s_{k}" for k in keys], "_s_slot"]
     drop += [f"_lprev_{c}" for c in prev] + (["_before"] if prev else [])
+    drop += [f"_lcarry_{c}" for c in carry] + [f"_cbefore_{c}" for c in carry]
     return out.drop(*drop)

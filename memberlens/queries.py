@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.plans import gold, history, quality, reports, silver
+from memberlens.plans import briefing, gold, history, journeys, models, quality, reports, silver, sketches
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -348,3 +348,43 @@ def member_history_scd2(spark, root):
     """Type 2 history of member plan, segment, state and ZIP."""
     members = read_feeds(spark, root, ["members"])["members"].select(*silver.raw_columns("members"))
     return history.scd2_history(members, "member_id", ["plan_type", "segment", "state", "zip_code"])
+
+
+# Sketches, journeys and models ---------------------------------------------------------------
+
+def approx_daily_unique_members(spark, root):
+    return sketches.daily_unique_members(Layers(spark, root).digital)
+
+
+def approx_handle_time_quantiles(spark, root):
+    return sketches.handle_time_quantiles(Layers(spark, root).calls_latest)
+
+
+def approx_heavy_members(spark, root):
+    return sketches.heavy_members(Layers(spark, root).digital)
+
+
+def digital_sessions(spark, root, gap_minutes: int = 30):
+    return journeys.digital_sessions(Layers(spark, root).digital, gap_minutes)
+
+
+def journey_path_mining(spark, root, min_support: float = 0.01):
+    return journeys.journey_paths(Layers(spark, root).timeline, min_support)
+
+
+def call_propensity_model(spark, root):
+    layers = Layers(spark, root)
+    calls = silver.current_rows(layers.raw["call_center"], "call_center")
+    return models.call_propensity(layers.digital, layers.members, calls)
+
+
+def churn_risk_model(spark, root, cutoff: str = "2024-07-01"):
+    layers = Layers(spark, root)
+    return models.churn_risk(layers.members, layers.digital, layers.calls_latest, layers.surveys, layers.claims,
+                             layers.pharmacy, layers.enrollment, cutoff)
+
+
+def executive_briefing(spark, root, as_of=None):
+    layers = Layers(spark, root)
+    return briefing.executive_briefing(layers.opportunities, layers.demand, layers.leakage, layers.timeline,
+                                       layers.kpis, as_of)
