@@ -25,7 +25,7 @@ def _lines(df: DataFrame, question: int, order, text) -> DataFrame:
     return df.select(F.lit(question).alias("question"), F.row_number().over(w).alias("item"), text.alias("text"))
 
 
-def executive_briefing(opportunities: DataFrame, demand: DataFrame, leakage: DataFrame, timeline: DataFrame,
+def executive_briefing(opportunities: DataFrame, demand: DataFrame, leakage: DataFrame, events: DataFrame,
                        kpis: DataFrame, as_of=None, lookback_days: int = 30) -> DataFrame:
     """Answers to the five executive questions plus a summary line of the latest KPIs."""
     q1 = _lines(reports.top_journeys(opportunities), 1, ["opportunity_rank"], F.format_string(
@@ -40,7 +40,7 @@ def executive_briefing(opportunities: DataFrame, demand: DataFrame, leakage: Dat
     q3 = _lines(reports.leaking_journeys(leakage, as_of, lookback_days), 3, [F.col("total_leakage_calls").desc()],
                 F.format_string("%s -> %s: %d calls, cost %s", "digital_journey",
                                 F.coalesce("resulting_call_topic", F.lit("?")), "total_leakage_calls", "total_cost"))
-    q4 = _lines(reports.abandonment_to_call(timeline, as_of, lookback_days), 4, [F.col("occurrence_count").desc()],
+    q4 = _lines(reports.abandonment_to_call(events, as_of, lookback_days), 4, [F.col("occurrence_count").desc()],
                 F.format_string("%s -> %s: %d times, %.1f minutes to call", F.coalesce("abandoned_journey", F.lit("?")),
                                 F.coalesce("call_topic", F.lit("?")), "occurrence_count", "avg_time_to_call_minutes"))
     q5 = _lines(reports.tenure_comparison(demand, as_of, lookback_days), 5, [F.col("sort_order").asc_nulls_first()],

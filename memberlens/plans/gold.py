@@ -264,6 +264,21 @@ TIMELINE_COLUMNS = EVENT_COLUMNS + ["plan_type", "segment", "tenure_bucket", "ag
                                     "event_sequence", "time_since_last_event_hours", "event_date"]
 
 
+def known_events(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame,
+                 claims: DataFrame, pharmacy: DataFrame) -> DataFrame:
+    """The timeline's events before numbering: five feeds in one shape, only known
+    members, with their attributes.
+
+    Reports that pair or count events read this directly; a filter on
+    ``event_type`` then prunes the feeds it excludes from the plan.
+    """
+    events = unify_events(digital, calls, surveys, claims, pharmacy)
+    attrs = members.where(F.col("member_id").isNotNull()).select(
+        "member_id", "plan_type", "segment", "tenure_bucket", "age_group", "state"
+    )
+    return events.join(attrs, "member_id", "inner").withColumn("event_date", F.to_date("event_timestamp"))
+
+
 def member_journey_timeline(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame,
                             claims: DataFrame, pharmacy: DataFrame) -> DataFrame:
     """Each known member's events in one ordered sequence with the gap to the previous event.
@@ -272,17 +287,13 @@ def member_journey_timeline(members: DataFrame, digital: DataFrame, calls: DataF
     id. Numbering runs on :func:`sequence_rows`, split by (member, day), so a
     member with a huge share of the traffic does not land in one task.
     """
-    events = unify_events(digital, calls, surveys, claims, pharmacy)
-    attrs = members.where(F.col("member_id").isNotNull()).select(
-        "member_id", "plan_type", "segment", "tenure_bucket", "age_group", "state"
-    )
-    known = events.join(attrs, "member_id", "inner")
+    known = known_events(members, digital, calls, surveys, claims, pharmacy)
     seq = sequence_rows(known, ["member_id"], "event_timestamp", ["event_type", "_source_id"],
                         seq_col="event_sequence", prev=["event_timestamp"])
     gap = (F.unix_seconds("event_timestamp") - F.unix_seconds("prev_event_timestamp")) / 3600.0
     return seq.select(
         *EVENT_COLUMNS, "plan_type", "segment", "tenure_bucket", "age_group", "state", "event_sequence",
-        gap.alias("time_since_last_event_hours"), F.to_date("event_timestamp").alias("event_date"),
+        gap.alias("time_since_last_event_hours"), "event_date",
     )
 
 

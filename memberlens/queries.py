@@ -84,6 +84,11 @@ class Layers:
     def kpis(self) -> DataFrame:
         return gold.executive_kpis(self.calls, self.digital)
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """Timeline events of known members, not yet numbered."""
+        return gold.known_events(self.members, self.digital, self.calls, self.surveys, self.claims, self.pharmacy)
+
     @cached_property
     def timeline(self) -> DataFrame:
         return gold.member_journey_timeline(self.members, self.digital, self.calls, self.surveys,
@@ -225,15 +230,15 @@ def leakage_flows(spark, root, as_of=None):
 
 
 def abandonment_to_call(spark, root, as_of=None, lookback_days: int = 30, min_count: int = 10):
-    return reports.abandonment_to_call(Layers(spark, root).timeline, as_of, lookback_days, min_count=min_count)
+    return reports.abandonment_to_call(Layers(spark, root).events, as_of, lookback_days, min_count=min_count)
 
 
 def abandonment_hotspots(spark, root, as_of=None, lookback_days: int = 30, min_count: int = 10):
-    return reports.abandonment_hotspots(Layers(spark, root).timeline, as_of, lookback_days, min_count=min_count)
+    return reports.abandonment_hotspots(Layers(spark, root).events, as_of, lookback_days, min_count=min_count)
 
 
 def denial_followup_calls(spark, root):
-    return reports.denial_followup_calls(Layers(spark, root).timeline)
+    return reports.denial_followup_calls(Layers(spark, root).events)
 
 
 def tenure_comparison(spark, root, as_of=None):
@@ -285,7 +290,7 @@ def tenure_distribution(spark, root):
 
 
 def member_channel_summary(spark, root):
-    return reports.member_channel_summary(Layers(spark, root).timeline)
+    return reports.member_channel_summary(Layers(spark, root).events)
 
 
 # Data quality ----------------------------------------------------------------------------------
@@ -386,5 +391,5 @@ def churn_risk_model(spark, root, cutoff: str = "2024-07-01"):
 
 def executive_briefing(spark, root, as_of=None):
     layers = Layers(spark, root)
-    return briefing.executive_briefing(layers.opportunities, layers.demand, layers.leakage, layers.timeline,
+    return briefing.executive_briefing(layers.opportunities, layers.demand, layers.leakage, layers.events,
                                        layers.kpis, as_of)
