@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.columns import count_if, decimal_text, exact_sum, midnight, pct, ratio, year_month
-from memberlens.operators.ranking import lookback, moving_average, rank_rows
+from memberlens.operators.ranking import banded_rank, lookback, moving_average, rank_rows
 from memberlens.operators.sequence import sequence_rows
 from memberlens.settings import DEFAULT, Settings
 
@@ -27,8 +27,8 @@ LEAKAGE_GRAIN = ["call_date", "call_topic", "plan_type", "segment", "tenure_buck
 DEMAND_GRAIN = ["call_date", "call_topic", "plan_type", "segment", "tenure_bucket"]
 
 
-def digital_call_leakage(calls: DataFrame) -> DataFrame:
-    """Leaked calls by day, topic, member group and failure type, ranked by cost."""
+def leakage_by_group(calls: DataFrame) -> DataFrame:
+    """Leaked calls by day, topic, member group and failure type (the mart before ranking)."""
     agg = (
         calls.where(F.col("is_digital_leakage"))
         .groupBy(*LEAKAGE_GRAIN)
@@ -48,8 +48,15 @@ def digital_call_leakage(calls: DataFrame) -> DataFrame:
         pct("negative_sentiment_count", "leakage_count").alias("negative_sentiment_pct"),
         pct("resolved_count", "leakage_count").alias("resolution_rate"),
     )
-    order = [F.col("total_cost").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in LEAKAGE_GRAIN]
-    return rank_rows(agg, order, "cost_rank").withColumn("year_month", year_month("call_date"))
+    return agg.withColumn("year_month", year_month("call_date"))
+
+
+def digital_call_leakage(calls: DataFrame) -> DataFrame:
+    """Leaked calls by day, topic, member group and failure type, ranked by cost."""
+    agg = leakage_by_group(calls)
+    ranked = banded_rank(agg, "total_cost", LEAKAGE_GRAIN, "cost_rank")
+    cols = [c for c in agg.columns if c != "year_month"]
+    return ranked.select(*cols, "cost_rank", "year_month")
 
 
 def repeat_calls_analysis(calls: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ class Layers:
     # gold
     @cached_property
     def leakage(self) -> DataFrame:
-        return gold.digital_call_leakage(self.calls)
+        """The leakage mart without its cost rank, for reports that do not show it."""
+        return gold.leakage_by_group(self.calls)
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -140,7 +141,7 @@ def call_sequence(spark, root):
 # Gold ------------------------------------------------------------------------------------------
 
 def digital_call_leakage(spark, root):
-    return Layers(spark, root).leakage
+    return gold.digital_call_leakage(Layers(spark, root).calls)
 
 
 def repeat_calls_analysis(spark, root):
