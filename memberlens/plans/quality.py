@@ -125,3 +125,13 @@ def feed_validation(raw_calls: DataFrame, members_clean: DataFrame) -> DataFrame
     """Bronze call rows that break a rule, with their reasons (repeated rows repeated)."""
     checked = validate_calls(raw_calls, members_clean)
     return checked.where(F.size("reasons") > 0).select("call_id", "source_file", "ingestion_timestamp", "reasons")
+
+
+def quarantine_calls(lake, raw_calls: DataFrame, members_clean: DataFrame, table: str = "call_center_quarantine"
+                     ) -> DataFrame:
+    """Write bronze call rows that break a rule, with their reasons, to a quarantine table
+    (replacing it) and return the rows that break none, ready for silver."""
+    checked = validate_calls(raw_calls, members_clean).checkpoint(eager=True)
+    failing = checked.where(F.size("reasons") > 0)
+    lake.replace(failing.select("call_id", "source_file", "ingestion_timestamp", "reasons"), "bronze", table)
+    return checked.where(F.size("reasons") == 0).drop("reasons")

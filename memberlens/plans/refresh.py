@@ -151,3 +151,47 @@ def upsert_table(lake: Lakehouse, layer: str, table: str, batch: DataFrame, key:
     current = lake.read(layer, table)
     lake.replace(history.upsert(current, batch.select(*current.columns), key), layer, table)
     return lake.read(layer, table)
+
+
+REPLAY_SCHEMA = "ingestion_timestamp timestamp, batch_rows bigint, inserted bigint, updated bigint, table_rows bigint"
+
+
+def replay_merge(lake: Lakehouse, rows: DataFrame, key: str, layer: str, table: str, progress: str,
+                 max_batches: int | None = None) -> DataFrame:
+    """Merge every load batch of ``rows`` into a keyed table in load order, one batch at a
+    time (batch wins per key), recording each merged batch in a progress table.
+
+    A rerun reads the progress table and resumes after the last recorded batch. The
+    batch list read on the driver is one timestamp per load, bounded by the load
+    calendar. If a run stops between switching the table and recording the batch,
+    the rerun merges that batch again, which leaves the table unchanged; the first
+    recorded row of a batch is the one that counts.
+    """
+    spark = lake.spark
+    order = "ingestion_timestamp"
+    pending = rows.select(order).distinct()
+    if lake.exists(layer, progress):
+        last = lake.read(layer, progress).agg(F.max(order)).first()[0]
+        if last is not None:
+            pending = pending.where(F.col(order) > F.lit(last))
+    batches = [r[0] for r in pending.orderBy(order).collect()]
+    for done, at in enumerate(batches):
+        if max_batches is not None and done >= max_batches:
+            break
+        batch = rows.where(F.col(order) == F.lit(at))
+        if lake.exists(layer, table):
+            current = lake.read(layer, table)
+            counts = history.merge_counts(current, batch, key).first()
+            merged = history.upsert(current, batch, key).checkpoint(eager=True)
+            inserted, updated = counts["inserted"], counts["updated"]
+        else:
+            merged = history.upsert(batch.limit(0), batch, key)
+            inserted, updated = batch.select(key).distinct().count(), 0
+        batch_rows = batch.count()
+        lake.replace(merged, layer, table)
+        size = lake.read(layer, table).count()
+        lake.append(spark.createDataFrame([(at, batch_rows, inserted, updated, size)], REPLAY_SCHEMA),
+                    layer, progress)
+    recorded = lake.read(layer, progress)
+    first = recorded.groupBy(order).agg(F.min_by(F.struct(*recorded.columns), F.col("table_rows")).alias("r"))
+    return first.select("r.*")

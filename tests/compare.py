@@ -41,14 +41,35 @@ def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
+def _pair_up(a: Counter, b: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by float noise (values rounded to six
+    decimals can fall on either side of a boundary)."""
+    left, right = list((a - b).elements()), list((b - a).elements())
+    unmatched = []
+    for row in left:
+        hit = next((i for i, other in enumerate(right)
+                    if len(other) == len(row) and all(_close(x, y) for x, y in zip(row, other))), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            right.pop(hit)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same(spark_df, root: str, sql: str) -> int:
     cols, expected = duck(root, sql)
     assert spark_df.columns == cols, f"columns differ:\n spark {spark_df.columns}\n duck  {cols}"
     got = [tuple(r) for r in spark_df.collect()]
-    a, b = normalize(got), normalize(expected)
-    if a != b:
-        only_spark = list((a - b).elements())[:5]
-        only_duck = list((b - a).elements())[:5]
+    a, b = _pair_up(normalize(got), normalize(expected))
+    if a or b:
+        only_spark = list(a.elements())[:5]
+        only_duck = list(b.elements())[:5]
         raise AssertionError(
             f"{len(got)} spark rows vs {len(expected)} duckdb rows\n only spark: {only_spark}\n only duck: {only_duck}"
         )

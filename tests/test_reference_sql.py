@@ -33,8 +33,10 @@ def test_every_reference_sql_has_a_query():
     assert set(SQL) == set(NAMES)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_reference_sql(spark, data_dir, folder, name):
+    root = f"{data_dir}/{folder}"
     fn = getattr(queries, name)
     params = inspect.signature(fn).parameters
     kwargs = {}
@@ -49,5 +51,6 @@ def test_query_matches_reference_sql(spark, sf001, name):
         kwargs.update(min_count=2, lookback_days=365)
         sql = sql.replace("HAVING count(*) >= 10", "HAVING count(*) >= 2")
     sql = sql.replace("__LOOKBACK__", str(kwargs.get("lookback_days", 30)))
-    rows = assert_same(fn(spark, sf001, **kwargs), sf001, sql)
-    assert rows > 0
+    rows = assert_same(fn(spark, root, **kwargs), root, sql)
+    # The odd copy is small and may leave a window or a member empty; the main tables may not.
+    assert rows > 0 or folder == "odd"

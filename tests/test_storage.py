@@ -136,3 +136,42 @@ def test_current_row_stream_follows_resends(spark, scratch_dir):
         job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
     got = S.read_output(spark, out, ["call_date", "total_calls", "negative_calls", "total_cost", "unique_members"])
     assert [tuple(r) for r in got.collect()] == [(d2, 2, 1, 15.5, 2)]
+
+
+def test_quarantine_splits_rows(spark, scratch_dir):
+    from memberlens.plans import quality, silver
+    lake = Lakehouse(spark, scratch_dir, prefix="t_q_")
+    # Made-up calls: one clean, one with an unknown member and a garbled sentiment.
+    calls = _bronze_calls(spark, [
+        {"call_id": "C1", "member_id": "M1", "call_timestamp": dt.datetime(2024, 1, 1, 9), "sentiment": "Neutral "},
+        {"call_id": "C2", "member_id": "M9", "call_timestamp": dt.datetime(2024, 1, 1, 9), "sentiment": "meh"},
+    ], "2024-01-02 01:00:00")
+    members = silver.clean_members(spark.createDataFrame(
+        [("M1", "2024-01-02 01:00:00", "m.csv")], "member_id string, ingestion_timestamp string, source_file string")
+        .select("member_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS["members"].fields[1:]],
+                F.col("ingestion_timestamp").cast("timestamp"), "source_file"))
+    valid = quality.quarantine_calls(lake, calls, members)
+    assert [r.call_id for r in valid.collect()] == ["C1"]
+    held = lake.read("bronze", "call_center_quarantine").collect()
+    assert [(r.call_id, r.reasons) for r in held] == [("C2", ["unknown_member", "bad_sentiment"])]
+
+
+def test_replay_merge_resumes(spark, scratch_dir):
+    from memberlens.operators.dedup import dedup_latest
+    from memberlens.plans import history, refresh
+    lake = Lakehouse(spark, scratch_dir, prefix="t_replay_")
+    # Made-up calls over five loads, with re-sent and NULL keys.
+    loads = [f"2024-01-0{d} 01:00:00" for d in range(1, 6)]
+    rows = None
+    for i, at in enumerate(loads):
+        part = _bronze_calls(spark, [{"call_id": k, "member_id": f"M{i}"} for k in (["C1", "C2", None][: i % 3 + 1]
+                                                                                      + [f"N{i}"])], at)
+        rows = part if rows is None else rows.unionByName(part)
+    first = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", "calls_progress", max_batches=2)
+    assert first.count() == 2
+    done = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", "calls_progress")
+    want = history.replay_stats(rows, "call_id")
+    assert sorted(done.collect()) == sorted(want.collect())
+    final = lake.read("silver", "calls")
+    expect = dedup_latest(rows, "call_id")
+    assert final.exceptAll(expect).count() == 0 and expect.exceptAll(final).count() == 0
