@@ -411,3 +411,20 @@ def member_channel_summary(timeline: DataFrame) -> DataFrame:
         F.min("event_timestamp").alias("first_event_time"),
         F.max("event_timestamp").alias("last_event_time"),
     )
+
+
+def repeat_call_cost(calls: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Cost of calls that repeat the same member's call on the same topic within the repeat
+    window, by topic and tenure bucket, from detected repeats rather than the source flag.
+
+    ``calls`` holds one row per call (the latest-match silver calls); ``repeats`` is the
+    output of repeat detection, joined on call_id (NULL-safe, one row per id on each side).
+    """
+    flagged = calls.join(repeats.select(F.col("call_id").alias("_rid"), "is_detected_repeat"),
+                         calls["call_id"].eqNullSafe(F.col("_rid")), "left")
+    repeat = F.coalesce(F.col("is_detected_repeat"), F.lit(False))
+    return flagged.groupBy("call_topic", "tenure_bucket").agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        F.count(F.when(repeat, 1)).alias("detected_repeat_calls"),
+        exact_sum(F.when(repeat, F.col("estimated_call_cost"))).alias("repeat_cost"),
+    ).withColumn("repeat_share_pct", F.try_divide(F.lit(100.0) * F.col("detected_repeat_calls"), F.col("total_calls")))

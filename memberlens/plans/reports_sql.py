@@ -9,6 +9,7 @@ both engines agree digit for digit.
 from __future__ import annotations
 
 from memberlens.plans.gold_sql import DEMAND_MART, KPIS, LEAKAGE_MART, OPPORTUNITIES, SILVER, TIMELINE
+from memberlens.plans.silver_sql import CLEAN_CALLS_LATEST_SQL
 
 
 def round1(x: str) -> str:
@@ -272,3 +273,21 @@ SELECT member_id,
   min(event_timestamp) AS first_event_time,
   max(event_timestamp) AS last_event_time
 FROM timeline GROUP BY member_id"""
+
+REPEAT_CALL_COST_SQL = (
+    "WITH latest_calls AS (" + CLEAN_CALLS_LATEST_SQL.replace("__PROCESSED_AT__", "current_timestamp") + """),
+ordered AS (
+  SELECT call_id, member_id, call_topic, call_timestamp,
+    row_number() OVER w AS seq, lag(call_timestamp) OVER w AS prev_ts
+  FROM latest_calls
+  WINDOW w AS (PARTITION BY member_id, call_topic ORDER BY call_timestamp ASC NULLS FIRST, call_id ASC NULLS FIRST)),
+flags AS (
+  SELECT call_id, coalesce(member_id IS NOT NULL AND call_topic IS NOT NULL AND seq > 1
+    AND (epoch_us(call_timestamp) - epoch_us(prev_ts)) / 3.6e9 <= 7 * 24.0, false) AS rep
+  FROM ordered)
+SELECT c.call_topic, c.tenure_bucket, count(*) AS total_calls,
+  count(*) FILTER (WHERE f.rep) AS detected_repeat_calls,
+  CAST(sum(CAST(CASE WHEN f.rep THEN c.estimated_call_cost END AS DECIMAL(24,6))) AS DOUBLE) AS repeat_cost,
+  CAST(100 AS DOUBLE) * count(*) FILTER (WHERE f.rep) / count(*) AS repeat_share_pct
+FROM latest_calls c JOIN flags f ON c.call_id IS NOT DISTINCT FROM f.call_id
+GROUP BY c.call_topic, c.tenure_bucket""")

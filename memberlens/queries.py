@@ -274,6 +274,12 @@ def calendar_kpi_average(spark, root):
     return reports.calendar_kpi_average(Layers(spark, root).kpis)
 
 
+def repeat_call_cost(spark, root, days: int = 7):
+    """Cost of detected repeat calls (same member and topic within ``days``) by topic and tenure."""
+    layers = Layers(spark, root)
+    return reports.repeat_call_cost(layers.calls_latest, silver.detect_repeat_calls(layers.raw["call_center"], days))
+
+
 def costliest_topics(spark, root):
     return reports.costliest_topics(Layers(spark, root).calls)
 
