@@ -70,26 +70,25 @@ def interval_join(
     linkable = F.col(later_ts).isNotNull()
     for k in keys:
         linkable = linkable & F.col(k).isNotNull()
-    left = later.withColumn("_slot", time_bin(F.col(later_ts), width))
+    # A row that can never match (NULL key or time) gets no slot, so the equi-join cannot
+    # pair it, and its keys are replaced by a hash of the whole row, so a mass of NULL
+    # keys spreads over all partitions instead of landing in one task.
+    spread = F.xxhash64(*[F.col(c) for c in later.columns]).cast("string")
+    left = later.select(
+        "*",
+        F.when(linkable, time_bin(F.col(later_ts), width)).alias("_slot"),
+        *[F.when(linkable, F.col(k).cast("string")).otherwise(spread).alias(f"_l_{k}") for k in keys],
+    )
+    right = right.select("*", *[F.col(renamed[k]).cast("string").alias(f"_rk_{k}") for k in keys])
 
-    cond = [left[k] == right[renamed[k]] for k in keys] + [
+    cond = [left[f"_l_{k}"] == right[f"_rk_{k}"] for k in keys] + [
         left["_slot"] == right["_slot_r"],
         right[earlier_ts] < left[later_ts],
         left[later_ts] <= right[earlier_ts] + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds)),
     ]
     right_cols = [c for c in earlier.columns if c not in keys]
-
-    if how == "inner":
-        pairs = left.where(linkable).join(right, cond, "inner")
-        return pairs.select(*later.columns, *right_cols)
-
-    # Rows that can never match (NULL key or time) skip the shuffle join, so a
-    # mass of NULL keys does not pile up in one task.
-    matched = left.where(linkable).join(right, cond, "left").select(*later.columns, *right_cols)
-    unmatched = later.where(~linkable).select(
-        *later.columns, *[F.lit(None).cast(earlier.schema[c].dataType).alias(c) for c in right_cols]
-    )
-    return matched.unionByName(unmatched)
+    pairs = left.join(right, cond, how)
+    return pairs.select(*[left[c] for c in later.columns], *[right[c] for c in right_cols])
 
 
 def latest_match(
