@@ -5,9 +5,10 @@ member's rows into one task; one shared login that owns a tenth of all
 traffic then dominates the stage. Here the work is split by (key, time slot):
 
 1. rows are numbered, and look back, within their (key, slot);
-2. a small summary per (key, slot) holds the row count and the last row's
-   values; a window over the summary (a few hundred rows per key at most)
-   turns counts into offsets and fetches the previous slot's last row;
+2. the last row of each (key, slot), which the local window already marks,
+   is the slot's summary (row count and last values); a window over these
+   summaries (a few hundred rows per key at most) turns counts into offsets
+   and fetches the previous slot's last row;
 3. the summary joins back on (key, slot).
 
 The result equals the single-window answer: the order is time first, so
@@ -53,20 +54,21 @@ def sequence_rows(
     slotted = df.withColumn("_slot", time_bin(F.col(ts), slot_seconds))
 
     w_local = Window.partitionBy(*keys, "_slot").orderBy(*order)
-    local = slotted.withColumn("_lseq", F.row_number().over(w_local))
+    whole = Window.partitionBy(*keys, "_slot")
+    local = slotted.withColumn("_lseq", F.row_number().over(w_local)).withColumn("_lcnt", F.count(F.lit(1)).over(whole))
     for c in prev:
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
     upto = w_local.rowsBetween(Window.unboundedPreceding, 0)
     for c in carry:
         local = local.withColumn(f"_lcarry_{c}", F.last(c, ignorenulls=True).over(upto))
 
-    rank_key = F.struct(*[F.col(c) for c in order_cols])
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if prev:
-        aggs.append(F.max_by(F.struct(*[F.col(c) for c in prev]), rank_key).alias("_last"))
-    for c in carry:
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank_key)).alias(f"_slot_{c}"))
-    summary = slotted.groupBy(*keys, "_slot").agg(*aggs)
+    # The last row of each (key, slot) already holds the slot's row count, its values
+    # and its carried values: the summary needs no aggregation pass of its own.
+    summary = local.where(F.col("_lseq") == F.col("_lcnt")).select(
+        *keys, "_slot", F.col("_lcnt").alias("_n"),
+        *([F.struct(*[F.col(c) for c in prev]).alias("_last")] if prev else []),
+        *[F.col(f"_lcarry_{c}").alias(f"_slot_{c}") for c in carry],
+    )
     w_slots = Window.partitionBy(*keys).orderBy(F.col("_slot").asc_nulls_first())
     summary = summary.withColumn(
         "_offset",
@@ -97,7 +99,7 @@ def sequence_rows(
         )
     for c in carry:
         out = out.withColumn(f"{carry_prefix}{c}", F.coalesce(F.col(f"_lcarry_{c}"), F.col(f"_cbefore_{c}")))
-    drop = ["_slot", "_lseq", "_offset", *[f"_s_{k}" for k in keys], "_s_slot"]
+    drop = ["_slot", "_lseq", "_lcnt", "_offset", *[f"_s_{k}" for k in keys], "_s_slot"]
     drop += [f"_lprev_{c}" for c in prev] + (["_before"] if prev else [])
     drop += [f"_lcarry_{c}" for c in carry] + [f"_cbefore_{c}" for c in carry]
     return out.drop(*drop)
