@@ -18,33 +18,31 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def banded_rank(df: DataFrame, measure: str, tiebreak: Sequence[str], name: str, bands: int = 64,
-                accuracy: int = 1000) -> DataFrame:
+def banded_rank(df: DataFrame, measure: str, tiebreak: Sequence[str], name: str,
+                bands_per_doubling: int = 16) -> DataFrame:
     """1, 2, ... over the whole table by ``measure`` descending (NULL last), ties by
     ``tiebreak`` ascending (NULL first); no shared ranks.
 
-    Without a single-task sort: approximate quantiles of ``measure`` (one row of
-    at most ``bands - 1`` cut points, broadcast) split the rows into bands of
-    descending value; each band is ranked in its own task and shifted by the
-    row counts of the bands before it (at most ``bands + 1`` rows, broadcast).
-    Equal values always share a band, so ties resolve as in one global sort.
-    Everything stays in the plan: nothing runs until the result is used.
+    Without a single-task sort: each row's band is its value on a log scale
+    (``bands_per_doubling`` bands per doubling, sign-aware), so bands follow the
+    value order and equal values share a band. Each band is ranked in its own
+    task and shifted by the row counts of the bands before it; the band table
+    has at most about a thousand rows for any double, so it is broadcast.
     """
-    probs = [i / bands for i in range(1, bands)]
-    cuts = df.agg(F.percentile_approx(measure, probs, accuracy).alias("_cuts"))
     x = F.col(measure)
-    above = F.size(F.filter(F.array_distinct(F.col("_cuts")), lambda c: x >= c))
-    n_cuts = F.size(F.array_distinct(F.col("_cuts")))
-    banded = df.crossJoin(F.broadcast(cuts)).withColumn(
-        "_band", F.when(x.isNull(), n_cuts + 1).otherwise(n_cuts - above)).drop("_cuts")
+    k = F.lit(float(bands_per_doubling))
+    up = F.floor(F.log2(F.lit(1.0) + F.abs(x)) * k)
+    level = F.when(x >= 0, up).otherwise(-up - 1)
+    banded = df.withColumn("_band", F.when(x.isNull(), F.lit(None)).otherwise(-level))
     sizes = banded.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_band",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_n").over(Window.orderBy(F.col("_band").asc_nulls_last())
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
     within = Window.partitionBy("_band").orderBy(x.desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak])
-    ranked = banded.withColumn("_r", F.row_number().over(within)).join(F.broadcast(offsets), "_band")
+    ranked = banded.withColumn("_r", F.row_number().over(within))
+    ranked = ranked.join(F.broadcast(offsets), ranked["_band"].eqNullSafe(offsets["_band"])).drop(offsets["_band"])
     return ranked.withColumn(name, (F.col("_offset") + F.col("_r")).cast("int")).drop("_band", "_r", "_offset")
 
 

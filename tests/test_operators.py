@@ -78,9 +78,10 @@ def test_latest_match_picks_latest_then_greatest_id(spark):
 
 def test_banded_rank_matches_single_sort(spark):
     from memberlens.operators.ranking import banded_rank
-    rows = [(i, float(i % 17) if i % 23 else None, f"g{i % 5}") for i in range(400)]
+    rows = [(i, float(i % 17) * (1 if i % 3 else -1) * 10 ** (i % 4) if i % 23 else None, f"g{i % 5}")
+            for i in range(400)]
     df = spark.createDataFrame(rows, "id int, v double, g string")
-    got = {r.id: r.rk for r in banded_rank(df, "v", ["g", "id"], "rk", bands=8).collect()}
+    got = {r.id: r.rk for r in banded_rank(df, "v", ["g", "id"], "rk").collect()}
     w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("g").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = {r.id: r.rk for r in df.withColumn("rk", F.row_number().over(w)).collect()}
     assert got == want
