@@ -24,12 +24,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bucketize(c: str | Column, rules: Sequence[tuple[str, float, str]], default: str) -> Column:
+def bucketize(c: str | Column, rules: Sequence[tuple[str, float, str]], default: str,
+              null_label: str | None = None) -> Column:
     """First rule whose comparison holds gives the label; otherwise ``default``.
 
-    A NULL input matches no rule, so it falls into the default label.
+    A NULL input matches no rule, so it falls into the default label, unless
+    ``null_label`` names a label of its own for unknown values.
     """
-    expr = None
+    expr = F.when(col(c).isNull(), null_label) if null_label is not None else None
     for op, bound, label in rules:
         cond = _COMPARE[op](col(c), F.lit(bound))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)

@@ -55,6 +55,11 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int | None = None) -> DataF
     return out.limit(n) if n is not None else out
 
 
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """Any ``n`` rows, to eyeball a table just written (no ordering implied)."""
+    return df.limit(n)
+
+
 def label_position(c: str | Column, labels: Sequence[str]) -> Column:
     """1-based position of the label in ``labels``; NULL for other values."""
     c = F.col(c) if isinstance(c, str) else c

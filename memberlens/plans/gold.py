@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from memberlens.functions.columns import count_if, decimal_text, exact_sum, midnight, pct, ratio, year_month
 from memberlens.operators.ranking import banded_rank, lookback, moving_average, rank_rows
 from memberlens.operators.sequence import sequence_rows
+from memberlens.plans.silver import attach_members
 from memberlens.settings import DEFAULT, Settings
 
 
@@ -83,14 +84,18 @@ def repeat_calls_analysis(calls: DataFrame) -> DataFrame:
     )
 
 
-def _trend_counts(calls: DataFrame, days: int = 7) -> list:
+def _trend_counts(calls: DataFrame, days: int = 7, equal_windows: bool = False) -> list:
     """Aggregates giving recent and older volume against the latest call date.
 
+    By default the recent period holds ``days + 1`` dates (the latest and the
+    ``days`` before it) and the older one ``days``, so flat volume reads about
+    +14%; ``equal_windows`` makes the recent period ``days`` dates long too.
     The latest date comes from a one-row aggregate joined to every row, so the
     whole computation stays one plan with no value pulled to the driver.
     """
+    recent_from = F.date_sub("_m", days - 1) if equal_windows else F.date_sub("_m", days)
     return [
-        count_if(F.col("call_date") >= F.date_sub("_m", days)).alias("_recent"),
+        count_if(F.col("call_date") >= recent_from).alias("_recent"),
         count_if((F.col("call_date") >= F.date_sub("_m", 2 * days)) & (F.col("call_date") < F.date_sub("_m", days))).alias("_older"),
     ]
 
@@ -108,13 +113,13 @@ def _trend_columns(recent_cnt: str = "_recent", older_cnt: str = "_older") -> li
     return [recent.alias("recent_volume"), older.alias("older_volume"), trend.alias("trend_7d")]
 
 
-def topic_trend(calls: DataFrame, days: int = 7) -> DataFrame:
+def topic_trend(calls: DataFrame, days: int = 7, equal_windows: bool = False) -> DataFrame:
     """Percent change in volume per topic: the latest ``days + 1`` dates against the ``days`` before.
 
     Volumes are NULL when a topic has no rows in a period; the trend is 0 when
     the older period is empty and NULL when only the recent one is.
     """
-    counts = _with_latest_date(calls).groupBy("call_topic").agg(*_trend_counts(calls, days))
+    counts = _with_latest_date(calls).groupBy("call_topic").agg(*_trend_counts(calls, days, equal_windows))
     return counts.select("call_topic", *_trend_columns())
 
 
@@ -280,10 +285,8 @@ def known_events(members: DataFrame, digital: DataFrame, calls: DataFrame, surve
     ``event_type`` then prunes the feeds it excludes from the plan.
     """
     events = unify_events(digital, calls, surveys, claims, pharmacy)
-    attrs = members.where(F.col("member_id").isNotNull()).select(
-        "member_id", "plan_type", "segment", "tenure_bucket", "age_group", "state"
-    )
-    return events.join(attrs, "member_id", "inner").withColumn("event_date", F.to_date("event_timestamp"))
+    known = attach_members(events, members, ["plan_type", "segment", "tenure_bucket", "age_group", "state"], "inner")
+    return known.withColumn("event_date", F.to_date("event_timestamp"))
 
 
 def member_journey_timeline(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame,

@@ -39,6 +39,14 @@ def current_rows(raw: DataFrame, feed: str) -> DataFrame:
     return dedup_latest(raw.select(*raw_columns(feed)), FEED_KEYS[feed])
 
 
+def attach_members(fact: DataFrame, members_clean: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
+    """Add member attributes by member_id: ``left`` keeps every fact row (NULL when the
+    member is unknown), ``inner`` keeps only known members. Members are one row per id,
+    so no fact row is repeated."""
+    attrs = members_clean.where(F.col("member_id").isNotNull()).select(F.col("member_id").alias("_m_id"), *cols)
+    return fact.join(attrs, fact["member_id"] == attrs["_m_id"], how).drop("_m_id")
+
+
 def member_exists(fact: DataFrame, members_clean: DataFrame) -> DataFrame:
     """Add ``member_exists``: the fact's member_id is non-NULL and a current member.
 
@@ -117,11 +125,7 @@ CALL_COLUMNS = raw_columns("call_center") + [
 def enrich_calls(raw: DataFrame, members_clean: DataFrame, processed_at=None,
                  settings: Settings = DEFAULT) -> DataFrame:
     """Current calls with member attributes and the per-call derived columns."""
-    cur = current_rows(raw, "call_center")
-    attrs = members_clean.where(F.col("member_id").isNotNull()).select(
-        F.col("member_id").alias("_m_id"), "plan_type", "segment", "tenure_bucket"
-    )
-    calls = cur.join(attrs, cur["member_id"] == attrs["_m_id"], "left").drop("_m_id")
+    calls = attach_members(current_rows(raw, "call_center"), members_clean, ["plan_type", "segment", "tenure_bucket"])
     sentiment = normalize_label("sentiment")
     return calls.select(
         *raw_columns("call_center"),

@@ -242,3 +242,17 @@ def test_round_and_money(spark):
     got = df.select(round1("x").alias("r"), money("x").alias("m")).collect()
     assert [r.r for r in got] == [0.3, -0.3, 1.5, 0.0, 12345.5, None]
     assert got[4].m == "$12,346" and got[5].m is None
+
+
+def test_optional_null_label_and_equal_windows(spark):
+    from memberlens.functions import rules as R
+    from memberlens.functions.columns import bucketize
+    df = spark.createDataFrame([(5,), (None,)], "t int")
+    got = [r.b for r in df.select(bucketize("t", R.TENURE_RULES, R.TENURE_DEFAULT, null_label="Unknown")
+                                  .alias("b")).collect()]
+    assert got == ["0-6 months", "Unknown"]
+    end = dt.date(2024, 6, 15)
+    rows = [{"call_id": f"A{i}", "member_id": "M2", "call_topic": "Flat", "call_date": end - dt.timedelta(days=i),
+             "call_timestamp": T0} for i in range(15)]
+    calls = _silver_calls(spark, rows)
+    assert gold.topic_trend(calls, equal_windows=True).first().trend_7d == 0.0

@@ -175,3 +175,23 @@ def test_replay_merge_resumes(spark, scratch_dir):
     final = lake.read("silver", "calls")
     expect = dedup_latest(rows, "call_id")
     assert final.exceptAll(expect).count() == 0 and expect.exceptAll(final).count() == 0
+
+
+def test_lenient_ints_and_inferred_read(spark, scratch_dir):
+    from memberlens.sources.csv import read_csv_inferred
+    members = write(f"{scratch_dir}/m2.csv", "member_id,age,gender\nM1,3.0,F\nM2,3.5,M\n")
+    got = [r.age for r in read_csv_typed(spark, members, FEED_SCHEMAS["members"], lenient_ints=True)
+           .orderBy("member_id").collect()]
+    assert got == [3, None]
+    path = write(f"{scratch_dir}/inf2.csv", "a,b,c\n1,true,2024-01-01\n2,FALSE,\n")
+    df = read_csv_inferred(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "boolean", "date"]
+    assert [tuple(r) for r in df.orderBy("a").collect()] == [(1, True, dt.date(2024, 1, 1)), (2, False, None)]
+
+
+def test_load_tables_checks_first(spark, scratch_dir):
+    lake = Lakehouse(spark, scratch_dir, prefix="t_load_")
+    lake.append(spark.range(2), "silver", "a")
+    assert lake.load_tables("silver", ["a"])["a"].count() == 2
+    with pytest.raises(MissingTablesError):
+        lake.load_tables("silver", ["a", "b"])
