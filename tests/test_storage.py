@@ -195,3 +195,24 @@ def test_load_tables_checks_first(spark, scratch_dir):
     assert lake.load_tables("silver", ["a"])["a"].count() == 2
     with pytest.raises(MissingTablesError):
         lake.load_tables("silver", ["a", "b"])
+
+
+def test_keyed_daily_kpis_follow_resends_in_any_order(spark, scratch_dir):
+    from memberlens.streaming.keyed import DailyCallKpiStream
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    job = DailyCallKpiStream(f"{scratch_dir}/counts", f"{scratch_dir}/out")
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    # Made-up calls: C1's later version arrives first, then an older copy that must not win;
+    # C2 has no handle time, so its day has no cost.
+    waves = [
+        ([{"call_id": "C1", "member_id": "M1", "call_date": d2, "sentiment": "Negative ", "handle_time_minutes": 4.0}],
+         "2024-01-05 01:00:00"),
+        ([{"call_id": "C1", "member_id": "M1", "call_date": d1, "sentiment": "neutral", "handle_time_minutes": 2.0},
+          {"call_id": "C2", "member_id": "M2", "call_date": d1, "sentiment": "neutral"}], "2024-01-03 01:00:00"),
+    ]
+    for rows, load in waves:
+        _bronze_calls(spark, rows, load).write.mode("append").parquet(landing)
+        job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
+    got = S.read_output(spark, job.output_path,
+                        ["call_date", "total_calls", "negative_calls", "total_cost", "unique_members"])
+    assert sorted(tuple(r) for r in got.collect()) == [(d1, 1, 0, None, 1), (d2, 1, 1, 15.5, 1)]
