@@ -216,3 +216,23 @@ def test_keyed_daily_kpis_follow_resends_in_any_order(spark, scratch_dir):
     got = S.read_output(spark, job.output_path,
                         ["call_date", "total_calls", "negative_calls", "total_cost", "unique_members"])
     assert sorted(tuple(r) for r in got.collect()) == [(d1, 1, 0, None, 1), (d2, 1, 1, 15.5, 1)]
+
+
+def test_keyed_hourly_alerts_move_resent_calls(spark, scratch_dir):
+    from memberlens.streaming.keyed import HourlyNegativeAlertStream
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    job = HourlyNegativeAlertStream(f"{scratch_dir}/alerts")
+    h9, h10 = dt.datetime(2024, 1, 1, 9, 15), dt.datetime(2024, 1, 1, 10, 5)
+    # Made-up calls: C1 is re-sent with a corrected time and sentiment; C3 has no time.
+    waves = [
+        ([{"call_id": "C1", "member_id": "M1", "call_timestamp": h9, "sentiment": "neutral"},
+          {"call_id": "C2", "member_id": "M2", "call_timestamp": h9, "sentiment": "negative"},
+          {"call_id": "C3", "member_id": "M3", "call_timestamp": None, "sentiment": "negative"}], "2024-01-02 01:00:00"),
+        ([{"call_id": "C1", "member_id": "M1", "call_timestamp": h10, "sentiment": " NEGATIVE"}],
+         "2024-01-03 01:00:00"),
+    ]
+    for rows, load in waves:
+        _bronze_calls(spark, rows, load).write.mode("append").parquet(landing)
+        job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
+    got = sorted((r.window_start, r.total_calls, r.negative_calls, r.status) for r in job.read(spark).collect())
+    assert got == [(dt.datetime(2024, 1, 1, 9), 1, 1, "ALERT"), (dt.datetime(2024, 1, 1, 10), 1, 1, "ALERT")]
