@@ -82,20 +82,32 @@ def savings_scenarios(opportunities: DataFrame, calls: DataFrame, reductions=(5,
 
 # Executive question 2 and segment views -------------------------------------------------------
 
-def _segment_summary(demand: DataFrame, as_of, lookback_days: int) -> DataFrame:
+def rate_means(weighted: bool = False) -> list:
+    """Mean negative share and repeat rate of mart rows: unweighted means of the rows' rates
+    (as the dashboard reads them), or with ``weighted`` the shares of all calls."""
+    if weighted:
+        return [
+            F.try_divide(F.lit(100.0) * F.sum("negative_calls"), F.sum("total_calls")).alias("avg_negative_pct"),
+            F.try_divide(F.lit(100.0) * F.sum("repeat_calls"), F.sum("total_calls")).alias("avg_repeat_rate"),
+        ]
+    return [F.avg("negative_sentiment_pct").alias("avg_negative_pct"),
+            F.avg("repeat_call_rate").alias("avg_repeat_rate")]
+
+
+def _segment_summary(demand: DataFrame, as_of, lookback_days: int, weighted: bool = False) -> DataFrame:
     rows = lookback(demand, "call_date", lookback_days, as_of)
     return rows.groupBy(*SEGMENT_GROUP).agg(
         F.sum("total_calls").alias("total_calls"),
         F.sum("negative_calls").alias("negative_calls"),
-        F.avg("negative_sentiment_pct").alias("avg_negative_pct"),
-        F.avg("repeat_call_rate").alias("avg_repeat_rate"),
+        *rate_means(weighted),
         exact_sum("total_cost").alias("total_cost"),
     ).where(F.col("avg_negative_pct") > 30)
 
 
-def negative_segments(demand: DataFrame, as_of=None, lookback_days: int = 30, n: int = 10) -> DataFrame:
+def negative_segments(demand: DataFrame, as_of=None, lookback_days: int = 30, n: int = 10,
+                      weighted: bool = False) -> DataFrame:
     """Member segments with the most negative call experiences in the window."""
-    groups = _segment_summary(demand, as_of, lookback_days)
+    groups = _segment_summary(demand, as_of, lookback_days, weighted)
     order = [F.col("avg_negative_pct").desc(), F.col("total_calls").desc()] + _asc(SEGMENT_GROUP)
     top = top_n(groups, order, n)
     return top.select(
@@ -106,9 +118,10 @@ def negative_segments(demand: DataFrame, as_of=None, lookback_days: int = 30, n:
     )
 
 
-def segment_actions(demand: DataFrame, as_of=None, lookback_days: int = 30, n: int = 5) -> DataFrame:
+def segment_actions(demand: DataFrame, as_of=None, lookback_days: int = 30, n: int = 5,
+                    weighted: bool = False) -> DataFrame:
     """The ``n`` worst negative-sentiment segments, flagged for review and intervention."""
-    groups = _segment_summary(demand, as_of, lookback_days)
+    groups = _segment_summary(demand, as_of, lookback_days, weighted)
     top = top_n(groups, [F.col("avg_negative_pct").desc()] + _asc(SEGMENT_GROUP), n)
     return top.select(
         *SEGMENT_GROUP, "total_calls", "negative_calls", "avg_negative_pct", "avg_repeat_rate", "total_cost",

@@ -256,3 +256,15 @@ def test_optional_null_label_and_equal_windows(spark):
              "call_timestamp": T0} for i in range(15)]
     calls = _silver_calls(spark, rows)
     assert gold.topic_trend(calls, equal_windows=True).first().trend_7d == 0.0
+
+
+def test_weighted_segment_rates(spark):
+    demand = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), "New", "PPO", "0-6 months", 1, 1, 0, 100.0, 0.0, 10.0),
+         (dt.date(2024, 3, 2), "New", "PPO", "0-6 months", 9, 0, 0, 0.0, 0.0, 90.0)],
+        "call_date date, segment string, plan_type string, tenure_bucket string, total_calls bigint, "
+        "negative_calls bigint, repeat_calls bigint, negative_sentiment_pct double, repeat_call_rate double, "
+        "total_cost double")
+    plain = reports.segment_actions(demand, as_of="2024-03-10").first()
+    assert plain.avg_negative_pct == 50.0
+    assert reports.segment_actions(demand, as_of="2024-03-10", weighted=True).count() == 0
