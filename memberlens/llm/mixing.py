@@ -20,8 +20,6 @@ from memberlens.llm.totals import running_total
 
 #: Rows that a slice holds on average.
 SLICE = 20_000
-#: Finish times from here on share a slice; the budget is spent near time 1.
-LATEST = 8
 
 
 def word_count(text: Column) -> Column:
@@ -74,7 +72,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sent = sent.join(sources.select("queue", "source_size", "target"), "queue")
     turns = sent.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     turns = turns.withColumn("finish", (F.col("turn") * F.col("source_size") + F.col("sent")) / F.col("target"))
-    turns = turns.withColumn("stretch", F.floor(F.least("finish", F.lit(float(LATEST))) * slices))
+    turns = turns.withColumn("stretch", F.floor(F.col("finish") * slices))
     order = [F.col("finish"), F.col("queue"), F.col("turn"), F.col("place"), F.col("id"), F.col("row")]
     turns = running_total(turns.select("row", "size", "stretch", "finish", "queue", "turn", "place", "id"), "size", [], "stretch", order, "spent")
     taken = turns.where(F.col("spent") - F.col("size") < budget).groupBy("row").agg(F.count("*").alias("copies"))
