@@ -12,12 +12,22 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PART_BYTES = 6_000_000
+
 
 def named(column: str) -> Column:
     """A top-level column, whatever characters its name has."""
     return F.col(f"`{column.replace('`', '``')}`")
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PART_BYTES, so that what is computed from one stays small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def with_arrow_columns(
     df: DataFrame, compute: Callable[..., Sequence[pa.Array]], inputs: Sequence[str], outputs: dict[str, str], keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -29,10 +39,9 @@ def with_arrow_columns(
     places = [columns.index(c) for c in inputs]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = compute(*(batch.column(i) for i in places))
-                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], [*keep, *outputs])
+        for batch in in_parts(batches):
+            made = compute(*(batch.column(i) for i in places))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], [*keep, *outputs])
 
     picked = df.select(*map(named, columns))
     kinds = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in picked.schema[: len(keep)]]

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.batches import named, with_arrow_columns
+from memberlens.llm.batches import in_parts, named, with_arrow_columns
 from memberlens.llm.pieces import WHITE, drop_empty, gather, hash_words, mixed, part_words
 
 BASE = 0x9E3779B97F4A7C15
@@ -133,7 +133,7 @@ def _rows(df: DataFrame, compute: Callable[..., list[np.ndarray]], length: int,
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             made = compute(batch, length)
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in made], names)
 
