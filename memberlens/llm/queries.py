@@ -63,8 +63,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels of four fifths of them."""
     docs = _table(spark, folder, "documents")
-    labelled = docs.where(fold("doc_id") != 0).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    found = toxicity.score(docs, toxicity.fit(labelled), keep=["doc_id"])
+    labels = _table(spark, folder, "labels").where(fold("doc_id") != 0)
+    found = toxicity.score(docs, toxicity.fit(docs, labels), keep=["doc_id"])
     held_out = F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out")
     return found.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
