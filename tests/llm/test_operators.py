@@ -1,0 +1,211 @@
+"""The text and vector operators against brute force, exact round trips and odd rows.
+
+All texts are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from memberlens.llm import codec, exact, language, lengths, mixing, revisits, simhash, substring, topk, toxicity
+from memberlens.llm.components import connected_components
+
+PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+ODD = [None, "", " ", "a", "  two  spaces \t\n and more ", "▁日本語 🙂 É\x00", "x" * 2_000, "same text again", "same text again", "SAME text again"]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Odd texts, nulls in every column, a repeated row, and columns whose names the operators use."""
+    rows = [(i, text, None if i % 3 else "en", None if i % 2 else "web", i) for i, text in enumerate(ODD)]
+    rows += [rows[-1], (None, "no id", "en", None, None)]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size int")
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_encoding_finds_the_best_score_and_decodes(spark, odd_docs):
+    encoder = codec.Codec(PIECES)
+    scores = {encoder.spelled[o : o + s].tobytes(): float(encoder.score[state]) for state, i in enumerate(encoder.tables.piece) if i >= 0 for o, s in [(encoder.offsets[i], encoder.sizes[i])]}
+    for text in ("the quick brown fox", "  unbelievably  odd", "né à Zürich"):
+        data, best = b" " + text.encode(), [0.0]
+        for end in range(1, len(data) + 1):
+            best.append(max([best[end - 1] + encoder.byte_score] + [best[a] + scores[data[a:end]] for a in range(end) if data[a:end] in scores]))
+        (ids, _), = encoder.encode(pa.array([text]))
+        spelled = [encoder.spelled[encoder.offsets[i] : encoder.offsets[i] + encoder.sizes[i]].tobytes() for i in ids]
+        assert sum(scores.get(p, encoder.byte_score) for p in spelled) == best[-1] and b"".join(spelled) == data
+    encoded = codec.encode(odd_docs, PIECES)
+    assert {r.exact for r in encoded.collect() if r.ids is not None} == {True}
+    assert sorted(r.text or "" for r in codec.decode(encoded, PIECES).collect()) == sorted(r.text or "" for r in odd_docs.collect())
+
+
+def test_language_sums_over_all_segmentations():
+    tables = language.Pieces([b" a", b" ab", b"b", b"c", b"bc"])
+    chance = np.where(tables.piece >= 0, 0.2, 0.0)[:, None]
+    model = language.LanguageModel(tables, ["xx"], np.ones(1), chance)
+    score = model.word_scores(language.letter_words(pa.array(["abc"])))[0, 0]
+    assert np.isclose(np.exp(score), 0.2**3 + 2 * 0.2**2, rtol=1e-4)  # a|b|c, a|bc, ab|c
+
+
+def test_language_of_held_out_and_odd_texts(spark, odd_docs):
+    words = {"en": "the house and water with many good words".split(), "de": "das haus und wasser mit vielen guten worten".split()}
+    pick = random.Random(1)
+    rows = [(" ".join(pick.choices(words[k], k=12)), k) for k in words for _ in range(60)]
+    model = language.fit(spark.createDataFrame(rows[:50] + rows[60:110], "text string, lang string"), PIECES)
+    found = language.identify(spark.createDataFrame(rows[50:60] + rows[110:], "text string, lang string"), model)
+    assert all(r.lang == r.lang_pred and 0.5 < r.score <= 1 for r in found.collect())
+    assert {r.doc_id for r in language.identify(odd_docs, model).collect() if r.lang_pred == "und"} == {0, 1, 2}
+    nothing = language.fit(odd_docs.limit(0), PIECES)
+    assert {r.lang_pred for r in language.identify(odd_docs, nothing).collect()} == {"und"}
+
+
+def test_exact_duplicates_match_grouping_by_text(spark, odd_docs):
+    found = {r.doc_id: r for r in exact.exact_duplicates(odd_docs, capacity=2).collect()}  # many splits
+    groups: dict = {}
+    for r in odd_docs.collect():
+        groups.setdefault((r.text or "").encode().lower(), []).append(r.doc_id)
+    for text, ids in groups.items():
+        keep = max((i for i in ids if i is not None), default=None)
+        for i in ids:
+            assert tuple(found[i])[1:] == (keep, len(ids), i == keep, hashlib.sha256(text).hexdigest())
+    assert exact.exact_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_only_ascii_letters_are_lowered(spark):
+    row = spark.createDataFrame([("AÉZ", "AZ")], "a string, b string").select(exact.lower_ascii(F.col("a")), exact.lower_ascii(F.col("b"))).first()
+    assert tuple(row) == ("aÉz", "az")
+
+
+def test_repeated_passages_match_brute_force(spark, odd_docs):
+    pick, length = random.Random(3), 8
+    shared = [" ".join(pick.choices("abcdefgh", k=20)) for _ in range(4)]
+    rows = [(i, " ".join(pick.choice(shared) if pick.random() < 0.3 else pick.choice("abcdefghijklmnop") for _ in range(30))) for i in range(60)]
+    first: dict = {}
+    for i, text in rows:
+        words = text.split()
+        for at in range(len(words) - length + 1):
+            first.setdefault(tuple(words[at : at + length]), i)
+    want = []
+    for i, text in rows:
+        words = text.split()
+        gone = {at + k for at in range(len(words) - length + 1) if first[tuple(words[at : at + length])] < i for k in range(length)}
+        want.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(_rows(substring.remove_repeats(docs, length=length))) == want
+    assert substring.remove_repeats(odd_docs).where("n_removed > 0").count() == 0
+    assert substring.remove_repeats(odd_docs).count() == odd_docs.count()
+    assert substring.remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_near_fingerprints_match_brute_force(spark):
+    pick = np.random.default_rng(5)
+    centres = pick.integers(0, 2**63, 40, dtype=np.uint64)
+    prints = [c ^ np.bitwise_or.reduce(np.uint64(1) << pick.integers(0, 64, n).astype(np.uint64)) for c in centres for n in (1, 2, 3, 4, 5, 6)]
+    prints = np.unique(np.concatenate([centres, np.array(prints, np.uint64)]))
+    near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 4
+    want = np.arange(len(prints))
+    while (now := np.where(near, want, len(prints)).min(axis=1)).tolist() != want.tolist():
+        want = now
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
+    roots = dict(_rows(connected_components(simhash.near_links(table, 4))))
+    got = [roots.get(int(p), int(p)) for p in prints.view(np.int64)]
+    assert len(set(got)) == len(set(want)) == len(set(zip(got, want.tolist(), strict=True)))
+
+
+def test_near_duplicates_of_odd_rows(spark, odd_docs):
+    found = _rows(simhash.near_duplicates(odd_docs, words=4, max_bits=4))
+    assert len(found) == odd_docs.count()
+    by_id = {r[0]: r[1:] for r in found}
+    assert by_id[0] == by_id[1] == by_id[2] == ("0" * 16, 0) and by_id[7] == by_id[9]
+    hashed = spark.range(1).select(F.lower(F.hex(F.xxhash64(F.lit("same text again"))))).first()[0]
+    assert by_id[7][0] == hashed.zfill(16)
+    assert simhash.near_duplicates(odd_docs.limit(0), words=4, max_bits=4).count() == 0
+
+
+def test_mix_meets_its_targets_and_reruns_agree(spark, odd_docs):
+    pick = random.Random(2)
+    rows = [(i, "w " * pick.randint(1, 40), "abc"[min(2, i % 7)]) for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs).cache()
+    assert sorted(_rows(found)) == sorted(_rows(mixing.mix(docs.repartition(7))))
+    totals = found.groupBy("target", "source_size").agg(F.sum("taken").alias("taken")).collect()
+    assert abs(sum(r.target for r in totals) - sum(r.source_size for r in totals)) < 1e-6
+    assert all(abs(r.taken - r.target) <= 80 and r.target <= 3 * r.source_size + 1e-6 for r in totals)
+    assert found.where("taken > 3 * size").count() == 0
+    assert mixing.mix(odd_docs).count() == odd_docs.count() and mixing.mix(odd_docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 2**40])
+def test_nearest_matches_brute_force(spark, scale):
+    pick = np.random.default_rng(4)
+    vectors = pick.integers(-3, 4, (300, 20)).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    odd = [(900, None), (901, [float("nan")] * 20), (902, [None] * 20), (None, [1.0] * 20), (903, [1.0])]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    found = topk.nearest(table.where("vec_id % 50 = 0"), table, k=7, scale=scale, query_block=2, vector_block=40)
+    whole, want = vectors.astype(object) * scale, []
+    for q in range(0, 300, 50):
+        best = sorted((-int(s), i) for i, s in enumerate(whole.dot(whole[q])) if i != q)[:7]
+        want += [(q, rank, i, max(-(2**63), min(2**63 - 1, -s))) for rank, (s, i) in enumerate(best, 1)]
+    got = sorted(_rows(found))
+    assert [r[:2] + r[3:] for r in got] == [r[:2] + r[3:] for r in want]
+    assert scale > 1 or got == want
+
+
+def test_lengths_match_the_tokenizer(spark, odd_docs):
+    from tiktoken import Encoding
+
+    own = Encoding("own", pat_str=lengths.PATTERN, mergeable_ranks=lengths.read_ranks(RANKS), special_tokens={})
+    sizes = [len(own.encode_ordinary(r.text or "")) for r in odd_docs.collect()]
+    counted = lengths.with_lengths(odd_docs, RANKS)
+    assert sorted(r.length for r in counted.collect()) == sorted(sizes)
+    table = lengths.length_table(counted)
+    kept = {r.limit: r.tokens_kept for r in lengths.at_limits(table, [2, 10, 5_000]).collect()}
+    assert kept == {c: sum(min(s, c) for s in sizes) for c in kept} and len(kept) == 3
+    assert lengths.quantiles(table, [1.0]).first().length == max(sizes)
+    assert lengths.length_table(counted.limit(0)).count() == 0
+
+
+def test_toxicity_of_held_out_and_odd_texts(spark, odd_docs):
+    pick = random.Random(6)
+    clean = [f"word{i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        words = pick.choices(clean, k=20)
+        if i % 4 == 0:
+            words[pick.randrange(20)] = pick.choice(["nasty", "vile"])
+        rows.append((i, " ".join(words), "en", int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id < 300").select("doc_id", "toxic"), steps=100)
+    found = toxicity.score(docs.where("doc_id >= 300"), model).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in found) >= 95
+    assert all(0 <= r.score <= 1 for r in toxicity.score(odd_docs, model).collect())
+    untaught = toxicity.fit(odd_docs, docs.limit(0).select("doc_id", "toxic"))
+    assert all(r.score < 0.5 for r in toxicity.score(odd_docs, untaught).collect())
+
+
+def test_revisits_take_the_latest_earlier_response(spark):
+    full = {"ETag": '"1"', "Content-Length": "9", "X": "old"}
+    rows = [
+        (1, "HTTP://Site.example:80", "2024-01-01 00:00:00", 200, full),
+        (2, "http://site.example/", "2024-01-03 00:00:00", 200, full | {"ETag": '"2"'}),
+        (3, "http://site.example/#part", "2024-01-02 00:00:00", 304, {"etag": 'W/"1"', "x": "new", "content-length": "0"}),
+        (4, "http://site.example/", "2024-01-04 00:00:00", 304, {"ETag": '"1"'}),
+        (5, "http://site.example/", "2024-01-01 00:00:00", 304, {"ETag": '"1"'}),
+        (6, None, None, 304, None),
+        (7, "http://site.example/", "2024-01-03 12:00:00", 304, None),
+    ]
+    table = spark.createDataFrame(rows, "record_id long, url string, at string, status int, headers map<string,string>")
+    found = {r.record_id: r for r in revisits.resolve_revisits(table.withColumn("captured_at", F.to_timestamp("at"))).collect()}
+    assert {i: r.outcome for i, r in found.items()} == {3: "resolved", 4: "changed", 5: "no response", 6: "no response", 7: "changed"}
+    assert found[3].refers_to == 1 and found[3].headers == {"etag": 'W/"1"', "x": "new", "content-length": "9"}
