@@ -113,5 +113,12 @@ def time_bin(ts: str | Column, width_seconds: int) -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """Number as plain decimal text with at least one fraction digit ('8.0')."""
-    return col(c).cast("double").cast("string")
+    """Number as plain decimal text with at least one fraction digit ('8.0', '12000000.5')."""
+    number = col(c).cast("double")
+    plain = F.regexp_replace(number.cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(F.abs(number) >= 1e7, plain).otherwise(number.cast("string"))
+
+
+def file_path(c: str | Column) -> Column:
+    """A file's path as written, from the percent-encoded form of file metadata."""
+    return F.url_decode(F.replace(col(c), F.lit("+"), F.lit("%2B")))

@@ -12,15 +12,17 @@ def digital_sessions(digital: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each member's digital interactions grouped into sessions: a gap longer than
     ``gap_minutes`` starts a new one.
 
-    Interactions without a member or a time cannot be placed in a session and
-    are left out. Both passes over the per-member order run on
+    Interactions without a member are left out; a member's interactions without a
+    time form one session of their own, with NULL start and end. Both passes over the per-member order run on
     :func:`sequence_rows` (split by member and day), and the per-session
     aggregate is partial before the shuffle, so one always-on shared login
     neither lands in a single task nor collects its rows anywhere.
     """
-    rows = digital.where(F.col("member_id").isNotNull() & F.col("interaction_timestamp").isNotNull()).select(
+    known = digital.where(F.col("member_id").isNotNull()).select(
         "member_id", "interaction_id", "interaction_timestamp", "is_failure"
     )
+    rows = known.where(F.col("interaction_timestamp").isNotNull())
+    untimed = known.where(F.col("interaction_timestamp").isNull()).withColumn("last__start", F.col("interaction_timestamp"))
     order = ["interaction_id"]
     with_prev = sequence_rows(rows, ["member_id"], "interaction_timestamp", order, prev=["interaction_timestamp"])
     gap = F.unix_seconds("interaction_timestamp") - F.unix_seconds("prev_interaction_timestamp")
@@ -30,6 +32,7 @@ def digital_sessions(digital: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("seq", "prev_interaction_timestamp")
     tagged = sequence_rows(starts, ["member_id"], "interaction_timestamp", order, carry=["_start"])
     last_key = F.struct("interaction_timestamp", "interaction_id")
+    tagged = tagged.select("member_id", "interaction_id", "interaction_timestamp", "is_failure", "last__start").unionByName(untimed)
     return tagged.groupBy("member_id", F.col("last__start").alias("session_start")).agg(
         F.max("interaction_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("interactions"),

@@ -200,7 +200,7 @@ def test_load_tables_checks_first(spark, scratch_dir):
 def test_keyed_daily_kpis_follow_resends_in_any_order(spark, scratch_dir):
     from memberlens.streaming.keyed import DailyCallKpiStream
     landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
-    job = DailyCallKpiStream(f"{scratch_dir}/counts", f"{scratch_dir}/out")
+    job = DailyCallKpiStream(f"{scratch_dir}/counts")
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     # Made-up calls: C1's later version arrives first, then an older copy that must not win;
     # C2 has no handle time, so its day has no cost.
@@ -213,8 +213,7 @@ def test_keyed_daily_kpis_follow_resends_in_any_order(spark, scratch_dir):
     for rows, load in waves:
         _bronze_calls(spark, rows, load).write.mode("append").parquet(landing)
         job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
-    got = S.read_output(spark, job.output_path,
-                        ["call_date", "total_calls", "negative_calls", "total_cost", "unique_members"])
+    got = job.read(spark)
     assert sorted(tuple(r) for r in got.collect()) == [(d1, 1, 0, None, 1), (d2, 1, 1, 15.5, 1)]
 
 
@@ -236,3 +235,45 @@ def test_keyed_hourly_alerts_move_resent_calls(spark, scratch_dir):
         job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
     got = sorted((r.window_start, r.total_calls, r.negative_calls, r.status) for r in job.read(spark).collect())
     assert got == [(dt.datetime(2024, 1, 1, 9), 1, 1, "ALERT"), (dt.datetime(2024, 1, 1, 10), 1, 1, "ALERT")]
+
+
+def test_keyed_kpis_count_a_repeated_batch_once(spark, scratch_dir):
+    from memberlens.streaming.keyed import DELTA_SCHEMA, DailyCallKpiStream
+    job = DailyCallKpiStream(f"{scratch_dir}/daily")
+    day, columns = dt.date(2024, 1, 1), [f.name for f in spark.createDataFrame([], DELTA_SCHEMA).schema]
+    # A made-up call of 20 dollars.
+    values = {"call_date": day, "member_id": "M1", "calls": 1, "negative": 0, "costed": 1, "cost_micro": 20_000_000}
+    batch = spark.createDataFrame([tuple(values.get(c) for c in columns)], DELTA_SCHEMA)
+    for epoch in (0, 0, 1):
+        job.process(batch, epoch)
+    assert [tuple(r) for r in job.read(spark).collect()] == [(day, 2, 0, 40.0, 1)]
+
+
+def test_keyed_kpis_fail_on_unreadable_counts(spark, scratch_dir):
+    from memberlens.streaming.keyed import DailyCallKpiStream
+    os.makedirs(f"{scratch_dir}/daily/epoch=0")
+    with open(f"{scratch_dir}/daily/epoch=0/part-0.parquet", "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        DailyCallKpiStream(f"{scratch_dir}/daily").read(spark).collect()
+
+
+def test_replace_takes_the_new_schema(spark, scratch_dir):
+    lake = Lakehouse(spark, f"{scratch_dir}/lake", prefix="swap_")
+    lake.replace(spark.createDataFrame([(1, "x")], "id int, a string"), "silver", "t")
+    lake.replace(spark.createDataFrame([(1, 2.5, True)], "id int, b double, c boolean"), "silver", "t")
+    assert [r.asDict() for r in lake.read("silver", "t").collect()] == [{"id": 1, "b": 2.5, "c": True}]
+
+
+def test_merge_counts_keys_not_rows(spark):
+    from memberlens.plans.history import merge_counts
+    current = spark.createDataFrame([("C1",), ("C1",), ("C2",)], "call_id string")
+    batch = spark.createDataFrame([("C1",), ("C3",)], "call_id string")
+    assert tuple(merge_counts(current, batch, "call_id").first()) == (1, 1)
+
+
+def test_source_file_is_the_path_as_written(spark, scratch_dir):
+    from memberlens.functions.columns import decimal_text, file_path
+    row = spark.createDataFrame([("/a%20b/100%25+x.csv", 12_000_000.5, 8.0)], "p string, big double, small double").select(
+        file_path("p"), decimal_text("big"), decimal_text("small")).first()
+    assert tuple(row) == ("/a b/100%+x.csv", "12000000.5", "8.0")
