@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions.columns import time_bin
+from memberlens.operators.sequence import sequence_rows
 
 
 def _slots(ts: Column, within_seconds: int, width: int) -> Column:
@@ -94,26 +95,30 @@ def interval_join(
 def latest_match(
     later: DataFrame,
     earlier: DataFrame,
-    on: str | Sequence[str],
-    later_id: str,
+    on: str,
     later_ts: str,
     earlier_ts: str,
-    earlier_id: str,
-    take: Sequence[str],
+    ties: Sequence[str],
     within_seconds: int,
 ) -> DataFrame:
-    """For each ``later`` row (unique by ``later_id``, NULL being one value), the
-    ``take`` columns of its latest matching ``earlier`` row, ties to the greatest
-    ``earlier_id``; rows with no match are absent.
+    """Every row of ``later`` with ``match``: the latest row of ``earlier`` (as a struct) of the
+    same ``on`` with ``earlier_ts < later_ts <= earlier_ts + within``, ties to the greatest
+    ``ties`` (NULL lowest); NULL where there is none.
 
-    Pairs are found by :func:`interval_join` and reduced with ``max_by``, which
-    Spark aggregates partially before the shuffle.
+    No pairs are built: both sides are put in time order per key, and the last earlier row is
+    carried forward (see :func:`sequence_rows`, which splits busy keys by day).
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    probe = later.select(F.col(later_id).alias("_lid"), *keys, later_ts)
-    pairs = interval_join(probe, earlier.select(*keys, earlier_ts, earlier_id, *take), keys,
-                          later_ts, earlier_ts, within_seconds, "inner")
-    order = F.struct(F.col(earlier_ts), F.col(earlier_id))
-    return pairs.groupBy("_lid").agg(
-        *[F.max_by(F.col(c), order).alias(c) for c in take]
-    )
+    events = later.select(
+        F.col(on).alias("_key"), F.col(later_ts).alias("_at"), F.lit(0).alias("_kind"),
+        F.struct("*").alias("_row"),
+    ).unionByName(
+        earlier.where(F.col(on).isNotNull() & F.col(earlier_ts).isNotNull()).select(
+            F.col(on).alias("_key"), F.col(earlier_ts).alias("_at"), F.lit(1).alias("_kind"),
+            F.struct("*").alias("match"), *[F.col(c).alias(f"_tie_{i}") for i, c in enumerate(ties)]),
+        allowMissingColumns=True)
+    # At equal times the later side comes first, so it never sees a row of its own instant.
+    placed = sequence_rows(events, ["_key"], "_at", ["_kind", *[f"_tie_{i}" for i in range(len(ties))]],
+                           carry=["match"], carry_prefix="_last_")
+    near = F.col("_at") <= F.col(f"_last_match.{earlier_ts}") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
+    return placed.where("_kind = 0").select("_row.*", F.when(near, F.col("_last_match")).alias("match"))

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.functions import rules as R
 from memberlens.functions.columns import bucketize, call_cost, normalize_label, year_month
 from memberlens.operators.dedup import dedup_latest
-from memberlens.operators.intervals import interval_join
+from memberlens.operators.intervals import interval_join, latest_match
 from memberlens.schemas import FEED_KEYS, FEED_SCHEMAS, LINEAGE_COLUMNS, PROCESSED_COLUMN
 from memberlens.settings import DEFAULT, Settings
 
@@ -167,17 +167,10 @@ def clean_calls(raw: DataFrame, members_clean: DataFrame, digital_clean: DataFra
             "failed_interaction_type", F.col("interaction_type")
         )
     elif match == "latest":
-        failures = failures.select(
-            "member_id", "interaction_timestamp", F.col("interaction_id").alias("_fid"), "interaction_type",
-            F.lit(True).alias("_hit"))
-        linked = interval_join(calls, failures, "member_id", "call_timestamp", "interaction_timestamp", window,
-                               how="left")
-        # One row per call (NULL call_id is one call): its latest match, ties to the greatest id.
-        pick = Window.partitionBy("call_id").orderBy(
-            F.col("interaction_timestamp").desc_nulls_last(), F.col("_fid").desc_nulls_last())
-        linked = linked.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1)
-        linked = linked.withColumn("is_digital_leakage", F.coalesce(F.col("_hit"), F.lit(False))).withColumn(
-            "failed_interaction_type", F.col("interaction_type"))
+        linked = latest_match(calls, failures, "member_id", "call_timestamp", "interaction_timestamp",
+                              ["interaction_id"], window)
+        linked = linked.withColumn("is_digital_leakage", F.col("match").isNotNull()).withColumn(
+            "failed_interaction_type", F.col("match.interaction_type"))
     else:
         raise ValueError("match must be 'all' or 'latest'")
     return linked.select(*CALL_COLUMNS)

@@ -17,7 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.plans import briefing, gold, history, journeys, models, quality, reports, silver, sketches
+from memberlens.operators.dedup import dedup_latest
+from memberlens.plans import briefing, gold, history, insights, journeys, models, quality, reports, silver, sketches
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -400,3 +401,52 @@ def executive_briefing(spark, root, as_of=None):
     layers = Layers(spark, root)
     return briefing.executive_briefing(layers.opportunities, layers.demand, layers.leakage, layers.events,
                                        layers.kpis, as_of)
+
+
+# Causes of calls, cost and departures -----------------------------------------------------------
+
+def _calls_once(layers: Layers) -> DataFrame:
+    """Current calls with member attributes and cost, one row each."""
+    return silver.enrich_calls(layers.raw["call_center"], layers.members, layers.processed_at, layers.settings)
+
+
+def leakage_by_failure_reason(spark, root):
+    layers = Layers(spark, root)
+    return insights.leakage_by_failure_reason(layers.digital, _calls_once(layers))
+
+
+def self_service_cost(spark, root):
+    layers = Layers(spark, root)
+    return insights.self_service_cost(layers.digital, _calls_once(layers), layers.members)
+
+
+def kpi_restatement(spark, root):
+    raw = read_feeds(spark, root, ["call_center"])["call_center"].select(*silver.raw_columns("call_center"))
+    return insights.kpi_restatement(raw)
+
+
+def _departures(spark, root) -> DataFrame:
+    """Current requests to leave the plan."""
+    return dedup_latest(read_feeds(spark, root, ["disenrollment"])["disenrollment"], "disenrollment_id")
+
+
+def churn_drivers(spark, root, first: str = "2023-04-01", last: str = "2024-09-01"):
+    layers = Layers(spark, root)
+    events = insights.churn_events(layers.digital, _calls_once(layers), layers.claims, layers.pharmacy, layers.surveys)
+    panel = insights.churn_panel(layers.members, _departures(spark, root), events, first, last)
+    return insights.churn_drivers(panel, list(events))
+
+
+def plan_change_confusion(spark, root):
+    layers = Layers(spark, root)
+    return insights.plan_change_confusion(layers.enrollment, _calls_once(layers))
+
+
+def feedback_themes(spark, root):
+    return insights.feedback_themes(Layers(spark, root).surveys)
+
+
+def insight_scout(spark, root):
+    layers = Layers(spark, root)
+    surveys = silver.attach_members(layers.surveys, layers.members, ["plan_type", "segment"])
+    return insights.insight_scout(_calls_once(layers), surveys)

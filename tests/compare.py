@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ["members", "claims", "call_center", "digital_interactions", "surveys", "pharmacy", "enrollment"]
+FEEDS = ["members", "claims", "call_center", "digital_interactions", "surveys", "pharmacy", "enrollment",
+         "disenrollment"]
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:

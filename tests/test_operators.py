@@ -67,12 +67,12 @@ def test_interval_join_matches_brute_force(spark):
 
 def test_latest_match_picks_latest_then_greatest_id(spark):
     later, earlier = _pairs(spark)
-    got = {r["_lid"]: r["kind"] for r in latest_match(
-        later, earlier, "m", "cid", "cts", "fts", "fid", ["kind"], 6 * 3600).collect()}
+    got = {r.cid: r.match and r.match.kind for r in latest_match(
+        later, earlier, "m", "cts", "fts", ["fid"], 6 * 3600).collect()}
     cond = (later["m"] == earlier["m"]) & (earlier["fts"] < later["cts"]) & (
         later["cts"] <= earlier["fts"] + F.expr("INTERVAL 6 HOURS"))
     w = Window.partitionBy("cid").orderBy(F.col("fts").desc(), F.col("fid").desc())
-    want = later.join(earlier, cond).withColumn("r", F.row_number().over(w)).where("r = 1")
+    want = later.join(earlier, cond, "left").withColumn("r", F.row_number().over(w)).where("r = 1")
     assert got == {r.cid: r.kind for r in want.collect()}
 
 

@@ -12,7 +12,7 @@ import inspect
 import pytest
 
 from memberlens import queries
-from memberlens.plans import gold_sql, quality_sql, reports_sql, silver_sql
+from memberlens.plans import gold_sql, insights_sql, quality_sql, reports_sql, silver_sql
 
 from compare import assert_same
 
@@ -21,7 +21,7 @@ PROCESSED_AT = "2025-01-01 00:00:00"
 
 SQL = {
     name[: -len("_SQL")].lower(): getattr(module, name)
-    for module in (silver_sql, gold_sql, reports_sql, quality_sql)
+    for module in (silver_sql, gold_sql, reports_sql, quality_sql, insights_sql)
     for name in dir(module)
     if name.endswith("_SQL") and isinstance(getattr(module, name), str)
 }
@@ -51,6 +51,7 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
         kwargs.update(min_count=2, lookback_days=365)
         sql = sql.replace("HAVING count(*) >= 10", "HAVING count(*) >= 2")
     sql = sql.replace("__LOOKBACK__", str(kwargs.get("lookback_days", 30)))
-    rows = assert_same(fn(spark, root, **kwargs), root, sql)
+    # Headlines are free text; the SQL states the figures behind them.
+    rows = assert_same(fn(spark, root, **kwargs).drop("headline"), root, sql)
     # The odd copy is small and may leave a window or a member empty; the main tables may not.
     assert rows > 0 or folder == "odd"
