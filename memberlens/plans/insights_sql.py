@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from memberlens.plans.gold_sql import SILVER
-from memberlens.plans.silver_sql import (CALLS_CURRENT, CLAIMS_CURRENT, ENROLLMENT_CURRENT, PHARMACY_CURRENT,
-                                         SURVEYS_CURRENT, current_cte)
+from memberlens.plans.silver_sql import (CALLS_CURRENT, CLAIMS_CURRENT, DIGITAL_CURRENT, ENROLLMENT_CURRENT,
+                                         PHARMACY_CURRENT, SURVEYS_CURRENT, current_cte)
 
 DISENROLLMENT_CURRENT = current_cte("disenrollment_cur", "disenrollment", "disenrollment_id", [
     "member_id", "request_date", "end_date", "reason", "status"])
@@ -157,3 +157,19 @@ SELECT metric, day, call_topic, plan_type, segment, n AS day_count, s1 / 28 AS b
   CASE WHEN metric <> 'high_effort_surveys' THEN 12.5 * (n - s1 / 28) END AS excess_cost
 FROM judged JOIN firsts USING (metric)
 WHERE day >= first_day + 28 AND 28 * n > s1 AND (28 * n - s1) ** 2 > 9 * (28 * s2 - s1 * s1)"""
+
+REPEATED_FAILURES_SQL = "WITH " + DIGITAL_CURRENT + """,
+attempts AS (
+  SELECT *, coalesce(lower(trim(outcome)) IN ('failure', 'abandoned'), false) AS failed FROM digital_cur
+  WHERE interaction_id IS NOT NULL AND member_id IS NOT NULL AND interaction_type IS NOT NULL
+    AND interaction_timestamp IS NOT NULL),
+looked AS (
+  SELECT *, row_number() OVER w AS place, lag(interaction_id) OVER w AS before,
+    coalesce(failed AND lag(failed) OVER w
+      AND interaction_timestamp <= lag(interaction_timestamp) OVER w + INTERVAL 24 HOUR, false) AS again
+  FROM attempts WINDOW w AS (PARTITION BY member_id, interaction_type ORDER BY interaction_timestamp, interaction_id)),
+runs AS (SELECT *, max(CASE WHEN NOT again THEN place END) OVER (PARTITION BY member_id, interaction_type
+    ORDER BY place) AS start FROM looked)
+SELECT interaction_id, member_id, interaction_type, interaction_timestamp, before AS previous_interaction_id,
+  CAST(place - start + 1 AS INTEGER) AS failures_in_row
+FROM runs WHERE again"""

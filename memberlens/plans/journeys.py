@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.functions import rules as R
+from memberlens.functions.columns import normalize_label
 from memberlens.operators.sequence import sequence_rows
 
 
@@ -79,3 +81,26 @@ def journey_paths(timeline: DataFrame, min_support: float = 0.01, min_length: in
     return counted.crossJoin(F.broadcast(members)).where(
         F.col("support") >= F.lit(min_support) * F.col("_members")
     ).select("path", F.col("length").cast("int").alias("length"), "support", "occurrences")
+
+
+def repeated_failures(interactions: DataFrame, hours: int = 24) -> DataFrame:
+    """Failed attempts at an online task whose previous attempt failed too, at most ``hours``
+    before, with the length of the unbroken run of such attempts.
+
+    ``interactions`` holds each interaction once. Attempts count per member and interaction
+    type, in order of time and id.
+    """
+    task = ["member_id", "interaction_type"]
+    attempts = interactions.dropna(subset=[*task, "interaction_id", "interaction_timestamp"]).select(
+        *task, "interaction_id", "interaction_timestamp",
+        F.coalesce(normalize_label("outcome").isin(*R.FAILED_OUTCOMES), F.lit(False)).alias("failed"))
+    order = ["interaction_timestamp", ["interaction_id"]]
+    placed = sequence_rows(attempts, task, *order, seq_col="place",
+                           prev=["interaction_id", "interaction_timestamp", "failed"])
+    near = F.unix_micros("interaction_timestamp") - F.unix_micros("prev_interaction_timestamp") <= hours * 3_600_000_000
+    again = F.coalesce(F.col("failed") & F.col("prev_failed") & near, F.lit(False))
+    placed = placed.withColumn("again", again).withColumn("start", F.when(~again, F.col("place")))
+    runs = sequence_rows(placed, task, *order, carry=["start"], carry_prefix="run_")
+    return runs.where("again").select(
+        "interaction_id", *task, "interaction_timestamp", F.col("prev_interaction_id").alias("previous_interaction_id"),
+        (F.col("place") - F.col("run_start") + 1).cast("int").alias("failures_in_row"))

@@ -381,6 +381,11 @@ def digital_sessions(spark, root, gap_minutes: int = 30):
     return journeys.digital_sessions(Layers(spark, root).digital, gap_minutes)
 
 
+def repeated_failures(spark, root, hours: int = 24):
+    rows = read_feeds(spark, root, ["digital_interactions"])["digital_interactions"]
+    return journeys.repeated_failures(silver.current_rows(rows, "digital_interactions"), hours)
+
+
 def journey_path_mining(spark, root, min_support: float = 0.01):
     return journeys.journey_paths(Layers(spark, root).timeline, min_support)
 

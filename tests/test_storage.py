@@ -14,6 +14,7 @@ from memberlens.sources import layout
 from memberlens.sources.csv import infer_csv_schema, ingest_feeds, read_csv_typed
 from memberlens.sources.lakehouse import Lakehouse, MissingTablesError, check_inputs
 from memberlens.streaming import feeds as S
+from memberlens.streaming.keyed import DailyCallKpiStream
 
 CALL_HEADER = ("call_id,member_id,call_date,call_timestamp,call_topic,handle_time_minutes,sentiment,"
                "is_repeat_call,prior_digital_attempt,transferred,resolved\n")
@@ -122,8 +123,8 @@ def _bronze_calls(spark, rows, load):
 
 
 def test_current_row_stream_follows_resends(spark, scratch_dir):
-    landing, state, out, ckpt = (f"{scratch_dir}/{p}" for p in ("landing", "state", "out", "ckpt"))
-    job = S.call_kpi_stream(state, out)
+    landing, counts, ckpt = (f"{scratch_dir}/{p}" for p in ("landing", "counts", "ckpt"))
+    job = DailyCallKpiStream(counts)
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     # Made-up calls: C1 is re-sent with a new date and sentiment, C2 arrives late.
     waves = [
@@ -134,8 +135,7 @@ def test_current_row_stream_follows_resends(spark, scratch_dir):
     for i, rows in enumerate(waves):
         _bronze_calls(spark, rows, f"2024-01-0{i + 3} 01:00:00").write.mode("append").parquet(landing)
         job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
-    got = S.read_output(spark, out, ["call_date", "total_calls", "negative_calls", "total_cost", "unique_members"])
-    assert [tuple(r) for r in got.collect()] == [(d2, 2, 1, 15.5, 2)]
+    assert [tuple(r) for r in job.read(spark).where("total_calls > 0").collect()] == [(d2, 2, 1, 15.5, 2)]
 
 
 def test_quarantine_splits_rows(spark, scratch_dir):
