@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions.columns import time_bin
@@ -122,3 +122,36 @@ def latest_match(
     near = F.col("_at") <= F.col(f"_last_match.{earlier_ts}") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
     return placed.where("_kind = 0").select("_row.*", F.when(near, F.col("_last_match")).alias("match"))
+
+
+def count_near(
+    rows: DataFrame,
+    others: DataFrame,
+    on: str,
+    ts: str,
+    others_ts: str,
+    within_seconds: int,
+    counts: dict[str, Column],
+    after: bool = False,
+) -> DataFrame:
+    """Add to each of ``rows`` how many of ``others`` with the same ``on`` lie at most
+    ``within_seconds`` before it (``after``: after it), its own instant left out. ``counts`` names
+    the new columns and the condition on ``others`` that each of them counts.
+
+    Time is cut into blocks as long as the window. Each of ``others`` goes to its own block and
+    the next, so a running count inside a block sees the whole window. The work grows with the
+    rows, not with their pairs.
+    """
+    block, step = within_seconds, -1 if after else 1
+    flags = [F.when(c, 1).alias(f"_n_{i}") for i, c in enumerate(counts.values())]
+    placed = others.where(F.col(on).isNotNull() & F.col(others_ts).isNotNull()).select(
+        F.col(on).alias("_key"), F.unix_micros(others_ts).alias("_at"), *flags,
+        F.explode(F.array(time_bin(others_ts, block), time_bin(others_ts, block) + step)).alias("_block"))
+    mixed = rows.select(
+        F.col(on).alias("_key"), F.unix_micros(ts).alias("_at"), time_bin(ts, block).alias("_block"),
+        F.struct("*").alias("_row"),
+    ).unionByName(placed, allowMissingColumns=True)
+    reach = within_seconds * 1_000_000
+    near = Window.partitionBy("_key", "_block").orderBy("_at").rangeBetween(*((1, reach) if after else (-reach, -1)))
+    counted = mixed.select("_row", *[F.count(f"_n_{i}").over(near).alias(name) for i, name in enumerate(counts)])
+    return counted.where("_row IS NOT NULL").select("_row.*", *counts)

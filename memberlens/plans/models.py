@@ -1,40 +1,47 @@
 """Predictive scores trained with Spark ML: call propensity and churn risk.
 
 Features are built with joins and aggregates over the silver tables, using
-only what is known at the moment scored (interval joins look strictly
+only what is known at the moment scored (counts look strictly
 backwards), and the models are Spark ML pipelines, so both training and
 scoring run distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.operators.intervals import interval_join
+from memberlens.functions import rules as R
+from memberlens.functions.columns import bucketize
+from memberlens.operators.intervals import count_near
 
 DAY = 86_400
 
 
 def _pipeline(categorical: list[str], numeric: list[str], reg: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    # One indexer for all columns reads the rows once.
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features",
                           handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=reg)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
-def _count_before(events: DataFrame, history: DataFrame, ts: str, hist_ts: str, seconds: int, name: str) -> DataFrame:
-    """Per event id: rows of ``history`` of the same member in the ``seconds`` before it."""
-    pairs = interval_join(events.select("interaction_id", "member_id", ts), history.select("member_id", hist_ts),
-                          "member_id", ts, hist_ts, seconds, "inner")
-    return pairs.groupBy("interaction_id").agg(F.count(F.lit(1)).alias(name))
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit on rows kept at hand while the solver passes over them."""
+    train = train.persist()
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
 
 
 CALL_CATEGORICAL = ["interaction_type", "outcome_clean", "session_category", "plan_type", "segment",
@@ -48,33 +55,22 @@ def call_propensity_features(digital: DataFrame, members: DataFrame, calls: Data
     label (the member called within ``window_hours`` after it)."""
     attrs = members.where(F.col("member_id").isNotNull()).select(
         "member_id", "plan_type", "segment", "tenure_bucket", "age_group")
-    inter = digital.where(F.col("interaction_id").isNotNull()).join(attrs, "member_id", "inner")
-    placed = inter.where(F.col("interaction_timestamp").isNotNull())
-    call_times = calls.where(F.col("member_id").isNotNull()).select("member_id", "call_timestamp")
-    later_calls = interval_join(call_times, placed.select("member_id", "interaction_timestamp", "interaction_id"),
-                                "member_id", "call_timestamp", "interaction_timestamp", window_hours * 3600, "inner")
-    labels = later_calls.select("interaction_id").distinct().withColumn("label", F.lit(1.0))
-    failures = placed.where(F.col("is_failure")).select("member_id", F.col("interaction_timestamp").alias("f_ts"))
-    others = placed.select("member_id", F.col("interaction_timestamp").alias("o_ts"))
-    feats = (
-        inter.join(labels, "interaction_id", "left")
-        .join(_count_before(placed, call_times, "interaction_timestamp", "call_timestamp", 30 * DAY,
-                            "calls_prior_30d"), "interaction_id", "left")
-        .join(_count_before(placed, failures, "interaction_timestamp", "f_ts", DAY, "failures_prior_24h"),
-              "interaction_id", "left")
-        .join(_count_before(placed, others, "interaction_timestamp", "o_ts", DAY, "interactions_prior_24h"),
-              "interaction_id", "left")
-    )
+    feats = digital.where(F.col("interaction_id").isNotNull()).join(attrs, "member_id", "inner")
+    calls = calls.select("member_id", "call_timestamp")
+    at = ("member_id", "interaction_timestamp")
+    feats = count_near(feats, calls, *at, "call_timestamp", window_hours * 3600, {"calls_after": F.lit(True)}, after=True)
+    feats = count_near(feats, calls, *at, "call_timestamp", 30 * DAY, {"calls_prior_30d": F.lit(True)})
+    feats = count_near(feats, digital, *at, "interaction_timestamp", DAY, {
+        "failures_prior_24h": F.col("is_failure"), "interactions_prior_24h": F.lit(True)})
     hour = F.hour("interaction_timestamp")
     return feats.select(
         "interaction_id", "interaction_timestamp",
-        F.coalesce("label", F.lit(0.0)).alias("label"),
+        (F.col("calls_after") > 0).cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CALL_CATEGORICAL[:-1]],
         F.coalesce(F.floor(hour / 3).cast("string"), F.lit("unknown")).alias("hour_band"),
         F.coalesce(F.col("is_failure").cast("double"), F.lit(0.0)).alias("failure_flag"),
         F.log1p(F.coalesce(F.col("session_duration_seconds"), F.lit(0))).alias("log_duration"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
-          for c in ["calls_prior_30d", "failures_prior_24h", "interactions_prior_24h"]],
+        *[F.col(c).cast("double").alias(c) for c in ["calls_prior_30d", "failures_prior_24h", "interactions_prior_24h"]],
     )
 
 
@@ -89,61 +85,29 @@ def call_propensity(digital: DataFrame, members: DataFrame, calls: DataFrame, tr
     day = F.to_date("interaction_timestamp")
     train = feats.where(day < F.lit(train_before).cast("date"))
     score = feats.where((day >= F.lit(score_from).cast("date")) & (day <= F.lit(score_to).cast("date")))
-    model = _pipeline(CALL_CATEGORICAL, CALL_NUMERIC).fit(train)
+    model = _fit(_pipeline(CALL_CATEGORICAL, CALL_NUMERIC), train)
     scored = model.transform(score)
     return scored.select("interaction_id", vector_to_array("probability")[1].alias("call_probability"))
 
 
-CHURN_CATEGORICAL = ["plan_type", "segment", "tenure_bucket", "age_group"]
-CHURN_NUMERIC = ["calls", "negative_calls", "repeat_calls", "digital_failures", "detractor_surveys",
-                 "denied_claims", "denied_fills", "plan_changes_before"]
-
-
-def churn_features(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame,
-                   claims: DataFrame, pharmacy: DataFrame, enrollment: DataFrame, until) -> DataFrame:
-    """Per known member: experience counts up to ``until`` (exclusive) and member attributes."""
-    before = F.lit(until).cast("date")
-
-    def per_member(df, date_col, measures):
-        return df.where(F.col("member_id").isNotNull() & (F.col(date_col) < before)).groupBy("member_id").agg(*measures)
-
-    parts = [
-        per_member(calls, "call_date", [F.count(F.lit(1)).alias("calls"),
-                                        F.count(F.when(F.col("sentiment_clean") == "negative", 1)).alias("negative_calls"),
-                                        F.count(F.when(F.col("is_repeat_call"), 1)).alias("repeat_calls")]),
-        per_member(digital, "interaction_date", [F.count(F.when(F.col("is_failure"), 1)).alias("digital_failures")]),
-        per_member(surveys, "survey_date", [F.count(F.when(F.col("nps_category") == "Detractor", 1))
-                                            .alias("detractor_surveys")]),
-        per_member(claims, "claim_date", [F.count(F.when(F.col("status") == "Denied", 1)).alias("denied_claims")]),
-        per_member(pharmacy, "fill_date", [F.count(F.when(F.col("denied_flag"), 1)).alias("denied_fills")]),
-        per_member(enrollment, "enrollment_date", [F.count(F.when(F.lower(F.trim("change_type")) == "change", 1))
-                                                   .alias("plan_changes_before")]),
-    ]
-    out = members.where(F.col("member_id").isNotNull()).select("member_id", *CHURN_CATEGORICAL)
-    for p in parts:
-        out = out.join(p, "member_id", "left")
-    return out.select("member_id", *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CHURN_CATEGORICAL],
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CHURN_NUMERIC])
-
-
-def churn_risk(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame, claims: DataFrame,
-               pharmacy: DataFrame, enrollment: DataFrame, cutoff: str = "2024-07-01",
-               horizon_days: int = 180) -> DataFrame:
-    """Risk that a member leaves their plan, scored from cross-channel experience.
-
-    Leaving is read from enrollment: a plan change in the ``horizon_days`` after
-    ``cutoff`` is the training label for experience before ``cutoff``. The model
-    then scores every known member on their full history.
+def churn_scores(panel: DataFrame, drivers: Sequence[str], score_month: str, horizon_days: int = 90) -> DataFrame:
+    """(member_id, left, churn_risk, risk_tier): risk that a member leaves in the ``horizon_days``
+    from ``score_month`` on.
+
+    ``panel`` is one of :func:`memberlens.plans.insights.churn_panel`. Each of its rows looks back
+    equally far, and tenure is taken as of its month, so training and scoring see the same kind
+    of figures. Training uses the months whose outcome was known by ``score_month``. A member
+    with twice the average risk of training is ``High``, one above it ``Medium``.
     """
-    train = churn_features(members, digital, calls, surveys, claims, pharmacy, enrollment, cutoff)
-    start = F.lit(cutoff).cast("date")
-    left = enrollment.where(
-        (F.lower(F.trim("change_type")) == "change") & (F.col("enrollment_date") >= start)
-        & (F.col("enrollment_date") < F.date_add(start, horizon_days)) & F.col("member_id").isNotNull()
-    ).select("member_id").distinct().withColumn("label", F.lit(1.0))
-    train = train.join(left, "member_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    model = _pipeline(CHURN_CATEGORICAL, CHURN_NUMERIC, reg=0.05).fit(train)
-    latest = churn_features(members, digital, calls, surveys, claims, pharmacy, enrollment, "9999-12-31")
-    scored = model.transform(latest).select("member_id", vector_to_array("probability")[1].alias("churn_risk"))
-    tier = F.when(F.col("churn_risk") >= 0.5, "High").when(F.col("churn_risk") >= 0.2, "Medium").otherwise("Low")
-    return scored.withColumn("risk_tier", tier)
+    month = F.lit(score_month).cast("date")
+    tenure = bucketize(F.months_between("month", "join_date"), R.TENURE_RULES, R.TENURE_DEFAULT)
+    rows = panel.select("member_id", "month", "left", F.col("left").cast("double").alias("label"), tenure.alias("tenure"),
+                        *[F.log1p(d).alias(d) for d in drivers])
+    train = rows.where(F.date_add("month", horizon_days) <= month)
+    model = _fit(_pipeline(["tenure"], list(drivers), reg=0.001), train)
+    usual = train.agg(F.avg("label").alias("_usual"))  # one row
+    scored = model.transform(rows.where(F.col("month") == month)).select(
+        "member_id", "left", vector_to_array("probability")[1].alias("churn_risk")).crossJoin(F.broadcast(usual))
+    tier = F.when(F.col("churn_risk") >= 2 * F.col("_usual"), "High").when(
+        F.col("churn_risk") > F.col("_usual"), "Medium").otherwise("Low")
+    return scored.withColumn("risk_tier", tier).drop("_usual")

@@ -396,12 +396,6 @@ def call_propensity_model(spark, root):
     return models.call_propensity(layers.digital, layers.members, calls)
 
 
-def churn_risk_model(spark, root, cutoff: str = "2024-07-01"):
-    layers = Layers(spark, root)
-    return models.churn_risk(layers.members, layers.digital, layers.calls_latest, layers.surveys, layers.claims,
-                             layers.pharmacy, layers.enrollment, cutoff)
-
-
 def executive_briefing(spark, root, as_of=None):
     layers = Layers(spark, root)
     return briefing.executive_briefing(layers.opportunities, layers.demand, layers.leakage, layers.events,
@@ -435,11 +429,21 @@ def _departures(spark, root) -> DataFrame:
     return dedup_latest(read_feeds(spark, root, ["disenrollment"])["disenrollment"], "disenrollment_id")
 
 
-def churn_drivers(spark, root, first: str = "2023-04-01", last: str = "2024-09-01"):
+def churn_panel(spark, root, first: str, last: str) -> tuple[DataFrame, list[str]]:
+    """Members month by month with what they went through, and the names of those columns."""
     layers = Layers(spark, root)
     events = insights.churn_events(layers.digital, _calls_once(layers), layers.claims, layers.pharmacy, layers.surveys)
-    panel = insights.churn_panel(layers.members, _departures(spark, root), events, first, last)
-    return insights.churn_drivers(panel, list(events))
+    return insights.churn_panel(layers.members, _departures(spark, root), events, first, last), list(events)
+
+
+def churn_drivers(spark, root, first: str = "2023-04-01", last: str = "2024-09-01"):
+    return insights.churn_drivers(*churn_panel(spark, root, first, last))
+
+
+def churn_risk_model(spark, root, first: str = "2023-04-01", score_month: str = "2025-01-01"):
+    """Each current member's risk of leaving in the 90 days from ``score_month`` on."""
+    panel, drivers = churn_panel(spark, root, first, score_month)
+    return models.churn_scores(panel, drivers, score_month).drop("left")
 
 
 def plan_change_confusion(spark, root):

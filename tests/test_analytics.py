@@ -113,6 +113,16 @@ def test_propensity_auc(spark, sf001, layers):
     assert auc >= 0.72
 
 
+def test_churn_scores_rank_held_out_departures(spark, data_dir):
+    # Departures are rare, so this needs the largest tables; the scored month is not trained on.
+    from memberlens.plans.models import churn_scores
+    panel, drivers = queries.churn_panel(spark, f"{data_dir}/sf0.1", "2023-10-01", "2024-09-01")
+    scored = churn_scores(panel, drivers, "2024-09-01").withColumn("label", F.col("left").cast("double")).persist()
+    assert BinaryClassificationEvaluator(rawPredictionCol="churn_risk").evaluate(scored) >= 0.6
+    left = {r.risk_tier: r.rate for r in scored.groupBy("risk_tier").agg(F.avg("label").alias("rate")).collect()}
+    assert left["High"] > 2 * left["Low"]
+
+
 def test_upsert_law_and_idempotence(spark):
     # Made-up claims in three loads.
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]

@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from memberlens.operators.intervals import interval_join, latest_match
+from memberlens.operators.intervals import count_near, interval_join, latest_match
 from memberlens.operators.sequence import sequence_rows
 
 BASE = dt.datetime(2024, 1, 1)
@@ -76,6 +76,19 @@ def test_latest_match_picks_latest_then_greatest_id(spark):
     assert got == {r.cid: r.kind for r in want.collect()}
 
 
+def test_count_near_matches_pairs(spark):
+    later, earlier = _pairs(spark)
+    rows, others = later.collect(), earlier.collect()
+    for after in (False, True):
+        got = {r.cid: (r.n, r.odd) for r in count_near(later, earlier, "m", "cts", "fts", 6 * 3600, {
+            "n": F.lit(True), "odd": F.col("kind") == "p"}, after).collect()}
+        for r in rows:
+            sign = -1 if after else 1
+            near = [o for o in others if r.m is not None and o.m == r.m and r.cts is not None and o.fts is not None
+                    and 0 < sign * (r.cts - o.fts).total_seconds() <= 6 * 3600]
+            assert got[r.cid] == (len(near), sum(o.kind == "p" for o in near))
+
+
 def test_banded_rank_matches_single_sort(spark):
     from memberlens.operators.ranking import banded_rank
     rows = [(i, float(i % 17) * (1 if i % 3 else -1) * 10 ** (i % 4) if i % 23 else None, f"g{i % 5}")
