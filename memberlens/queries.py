@@ -290,7 +290,12 @@ def digital_outcomes(spark, root):
 
 
 def member_playback(spark, root, member_id: str = "M00000001", n: int = 50):
-    return reports.member_playback(Layers(spark, root).timeline, member_id, n)
+    layers = Layers(spark, root)
+    # Only this member's events are read on and numbered.
+    one = layers.members.where(F.col("member_id") == member_id)
+    timeline = gold.member_journey_timeline(one, layers.digital, layers.calls, layers.surveys, layers.claims,
+                                            layers.pharmacy)
+    return reports.member_playback(timeline, member_id, n)
 
 
 def tenure_distribution(spark, root):
