@@ -91,7 +91,8 @@ def _offer(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
         starts = np.flatnonzero(keys == _sliding(least, width, np.maximum))
     text = np.searchsorted(bounds, starts, side="right") - 1
     docs = batch["id"].to_numpy()[text]
-    return [docs, starts - bounds[text], *_settle(hashes.at(starts, quarter), docs, False), *_settle(hashes.at(starts, half), docs, False)]
+    places = [docs, batch["version"].to_numpy()[text], starts - bounds[text]]
+    return [*places, *_settle(hashes.at(starts, quarter), docs, False), *_settle(hashes.at(starts, half), docs, False)]
 
 
 def _passages(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
@@ -106,7 +107,7 @@ def _passages(batch: pa.RecordBatch, length: int) -> list[np.ndarray]:
     starts = np.flatnonzero(_covered(low, high + 1, len(words)))
     text = np.searchsorted(bounds, starts, side="right") - 1
     docs = batch["id"].to_numpy()[text]
-    return [docs, starts - bounds[text], *_settle(_Hashes(words).at(starts, length), docs, True)]
+    return [docs, batch["version"].to_numpy()[text], starts - bounds[text], *_settle(_Hashes(words).at(starts, length), docs, True)]
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -149,7 +150,7 @@ def _repeated(rows: DataFrame, key: str, known: str, later: bool = False) -> Dat
 
 def _by_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     """``texts`` with the list ``at`` of the positions that ``rows`` has for each, or NULL."""
-    return texts.join(rows.groupBy("id").agg(F.collect_list("at").alias("at")).hint("shuffle_hash"), "id", "left")
+    return texts.join(rows.groupBy("id", "version").agg(F.collect_list("at").alias("at")).hint("shuffle_hash"), ["id", "version"], "left")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -157,14 +158,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     by single spaces. Words are runs of characters other than ASCII white space; a NULL text has none.
 
     Passages of ``length`` words (4 at least) are judged on the texts as given. Rows without an id keep all
-    their words and take none from others. An id stands for one text: rows may repeat, but
-    passages that a document repeats itself stay."""
+    their words and take none from others. Rows may repeat an id, with the same text or another; passages
+    that only rows of one id share stay."""
     if length < 4:
         raise ValueError("length must be at least 4 words")
-    texts = docs.select(named(doc_id).cast("long").alias("id"), named(text).alias("text"))
-    offered = _rows(texts.where("id IS NOT NULL"), _offer, length, "id bigint, at bigint, short bigint, short_known boolean, long bigint, long_known boolean")
+    # ``version`` tells texts under one id apart.
+    texts = docs.select(named(doc_id).cast("long").alias("id"), F.hash(named(text)).alias("version"), named(text).alias("text"))
+    offered = _rows(texts.where("id IS NOT NULL"), _offer, length, "id bigint, version int, at bigint, short bigint, short_known boolean, long bigint, long_known boolean")
     windows = _repeated(_repeated(offered, "short", "short_known").drop("short", "short_known"), "long", "long_known")
-    passages = _rows(_by_text(texts, windows), _passages, length, "id bigint, at bigint, key bigint, known boolean")
+    passages = _rows(_by_text(texts, windows), _passages, length, "id bigint, version int, at bigint, key bigint, known boolean")
     gone = _by_text(texts, _repeated(passages, "key", "known", later=True))
     found = with_arrow_columns(gone, lambda t, at: _rest(t, at, length), ["text", "at"], {"kept": "string", "n_words": "bigint", "n_removed": "bigint"}, ["id"])
     return found.select(F.col("id").alias(doc_id), "n_words", "n_removed", F.col("kept").alias(text))

@@ -89,7 +89,8 @@ def test_only_ascii_letters_are_lowered(spark):
 def test_repeated_passages_match_brute_force(spark, odd_docs):
     pick, length = random.Random(3), 8
     shared = [" ".join(pick.choices("abcdefgh", k=20)) for _ in range(4)]
-    rows = [(i, " ".join(pick.choice(shared) if pick.random() < 0.3 else pick.choice("abcdefghijklmnop") for _ in range(30))) for i in range(60)]
+    rows = [(i // 4 * 3 + i % 3, " ".join(pick.choice(shared) if pick.random() < 0.3 else pick.choice("abcdefghijklmnop") for _ in range(pick.randint(5, 40)))) for i in range(80)]
+    rows.sort()  # some ids have two texts
     first: dict = {}
     for i, text in rows:
         words = text.split()
@@ -101,7 +102,7 @@ def test_repeated_passages_match_brute_force(spark, odd_docs):
         gone = {at + k for at in range(len(words) - length + 1) if first[tuple(words[at : at + length])] < i for k in range(length)}
         want.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert sorted(_rows(substring.remove_repeats(docs, length=length))) == want
+    assert sorted(_rows(substring.remove_repeats(docs, length=length))) == sorted(want)
     assert substring.remove_repeats(odd_docs).where("n_removed > 0").count() == 0
     assert substring.remove_repeats(odd_docs).count() == odd_docs.count()
     assert substring.remove_repeats(odd_docs.limit(0)).count() == 0
