@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from memberlens.operators.dedup import dedup_latest
 from memberlens.plans import gold, history, silver
 from memberlens.schemas import BRONZE_TABLES, FEED_KEYS, FEEDS, SILVER_TABLES
 from memberlens.settings import DEFAULT, Settings
@@ -153,45 +154,34 @@ def upsert_table(lake: Lakehouse, layer: str, table: str, batch: DataFrame, key:
     return lake.read(layer, table)
 
 
-REPLAY_SCHEMA = "ingestion_timestamp timestamp, batch_rows bigint, inserted bigint, updated bigint, table_rows bigint"
+def replay_merge(lake: Lakehouse, rows: DataFrame, key: str, layer: str, table: str,
+                 loads_at_once: int = 64) -> DataFrame:
+    """Merge every load batch of ``rows`` into a keyed table in load order, and resume after the
+    last merged one. One row per batch: its rows, keys inserted and updated, keys afterwards.
 
-
-def replay_merge(lake: Lakehouse, rows: DataFrame, key: str, layer: str, table: str, progress: str,
-                 max_batches: int | None = None) -> DataFrame:
-    """Merge every load batch of ``rows`` into a keyed table in load order, one batch at a
-    time (batch wins per key), recording each merged batch in a progress table.
-
-    A rerun reads the progress table and resumes after the last recorded batch. The
-    batch list read on the driver is one timestamp per load, bounded by the load
-    calendar. If a run stops between switching the table and recording the batch,
-    the rerun merges that batch again, which leaves the table unchanged; the first
-    recorded row of a batch is the one that counts.
+    The table keeps the row that each load has for a key, and :func:`replayed_rows` reads the
+    newest. A merge so adds a load's rows and rewrites none. One job writes the loads of
+    a wave to a partition of its own, then records the last of them. A run that stops
+    between the two writes that partition again. Only load times reach the driver, and rows
+    without one take no part.
     """
-    spark = lake.spark
-    order = "ingestion_timestamp"
-    pending = rows.select(order).distinct()
+    order, progress = "ingestion_timestamp", f"{table}_progress"
+    pending = rows.select(order).dropna().distinct()
     if lake.exists(layer, progress):
-        last = lake.read(layer, progress).agg(F.max(order)).first()[0]
-        if last is not None:
-            pending = pending.where(F.col(order) > F.lit(last))
-    batches = [r[0] for r in pending.orderBy(order).collect()]
-    for done, at in enumerate(batches):
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = rows.where(F.col(order) == F.lit(at))
-        if lake.exists(layer, table):
-            current = lake.read(layer, table)
-            counts = history.merge_counts(current, batch, key).first()
-            merged = history.upsert(current, batch, key).checkpoint(eager=True)
-            inserted, updated = counts["inserted"], counts["updated"]
-        else:
-            merged = history.upsert(batch.limit(0), batch, key)
-            inserted, updated = batch.select(key).distinct().count(), 0
-        batch_rows = batch.count()
-        lake.replace(merged, layer, table)
-        size = lake.read(layer, table).count()
-        lake.append(spark.createDataFrame([(at, batch_rows, inserted, updated, size)], REPLAY_SCHEMA),
-                    layer, progress)
-    recorded = lake.read(layer, progress)
-    first = recorded.groupBy(order).agg(F.min_by(F.struct(*recorded.columns), F.col("table_rows")).alias("r"))
-    return first.select("r.*")
+        merged_until = lake.read(layer, progress).agg(F.max("merged_until")).first()[0]
+        pending = pending.where(F.col(order) > F.lit(merged_until))
+    loads = [r[0] for r in pending.orderBy(order).collect()]
+    for start in range(0, len(loads), loads_at_once):
+        wave = loads[start:start + loads_at_once]
+        batch = dedup_latest(rows.where(F.col(order).between(F.lit(wave[0]), F.lit(wave[-1]))), [key, order])
+        (batch.withColumn("wave", F.unix_micros(F.lit(wave[0]).cast("timestamp"))).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy("wave").parquet(lake.folder(layer, table)))
+        lake.append(lake.spark.createDataFrame([(wave[-1],)], "merged_until timestamp"), layer, progress)
+    sizes = rows.groupBy(order).agg(F.count(F.lit(1)).alias("batch_rows"))
+    merges = history.replay_stats(lake.spark.read.parquet(lake.folder(layer, table)), key).drop("batch_rows")
+    return merges.join(sizes, order).select(order, "batch_rows", "inserted", "updated", "table_rows")
+
+
+def replayed_rows(lake: Lakehouse, key: str, layer: str, table: str) -> DataFrame:
+    """The current rows of a table that :func:`replay_merge` fills."""
+    return dedup_latest(lake.spark.read.parquet(lake.folder(layer, table)).drop("wave"), key)

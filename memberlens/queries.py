@@ -355,13 +355,6 @@ def table_changes(spark, root, t1=None, t2=None):
     return history.table_changes(old, new, "claim_id", compare, report="status")
 
 
-def batch_replay_upsert(spark, root):
-    """Per call-center load batch, in load order: rows, keys inserted and updated by merging
-    it into the running table, and the table's keys afterwards."""
-    calls = read_feeds(spark, root, ["call_center"])["call_center"]
-    return history.replay_stats(calls, "call_id")
-
-
 def member_history_scd2(spark, root):
     """Type 2 history of member plan, segment, state and ZIP."""
     members = read_feeds(spark, root, ["members"])["members"].select(*silver.raw_columns("members"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -166,3 +167,20 @@ def test_scd2_versions(spark):
     got = [(r.plan_type, r.valid_from, r.valid_to, r.is_current)
            for r in history.scd2_history(rows, "member_id", ["plan_type"]).orderBy("valid_from").collect()]
     assert got == [("PPO", t[0], t[2], False), ("HMO", t[2], t[3], False), ("POS", t[3], None, True)]
+
+
+def test_scd2_versions_match_row_by_row(spark):
+    # Made-up snapshots with repeated rows, NULL ids and several changes at one instant.
+    pick = random.Random(8)
+    rows = [(pick.choice(["M1", "M2", None]), pick.choice(["PPO", "HMO", None]), pick.randint(1, 3),
+             dt.datetime(2024, 1, pick.randint(1, 28))) for _ in range(120)]
+    want = set()
+    for member in ("M1", "M2", None):
+        own = sorted((r for r in rows if r[0] == member), key=lambda r: (r[3], r[2], r[1] is not None, r[1] or ""))
+        starts = [r for before, r in zip([None, *own], own) if before is None or before[1] != r[1]]
+        starts = [r for r, after in zip(starts, [*starts[1:], None]) if after is None or after[3] != r[3]]
+        want |= {(member, r[1], r[3], after and after[3]) for r, after in zip(starts, [*starts[1:], None])}
+    table = spark.createDataFrame(rows, "member_id string, plan_type string, rank int, ingestion_timestamp timestamp")
+    table = table.select("member_id", "rank", "plan_type", "ingestion_timestamp")
+    got = history.scd2_history(table, "member_id", ["plan_type"]).drop("is_current").collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want

@@ -86,9 +86,19 @@ def test_compact_and_cluster_keep_rows(spark, scratch_dir):
     lake.replace(rows.repartition(40), "silver", "t")
     out = layout.compact_table(lake, "silver", "t", files=4).first()
     assert (out.row_count, out.file_count, out.same_rows) == (500, 4, True)
-    files = layout.cluster_table(lake, "silver", "t", ["m", "d"], files=5)
-    assert files.agg(F.sum("rows")).first()[0] == 500
+    size = layout.stored_bytes(spark, lake.location("silver", "t"))
+    files = layout.cluster_table(lake, "silver", "t", ["m", "d"], file_bytes=size // 8).collect()
+    assert sum(r.rows for r in files) == 500 and len(files) in (8, 9)
     assert lake.read("silver", "t").exceptAll(rows).count() == 0
+    # A filter on either column can skip files by their ranges.
+    assert sum(r.min_d <= dt.date(2024, 1, 5) <= r.max_d for r in files) < len(files)
+    assert sum(r.min_m <= "12" <= r.max_m for r in files) < len(files)
+
+
+def test_cluster_key_takes_many_columns_and_nulls(spark):
+    rows = spark.range(300).select(*[(F.col("id") % n).alias(f"c{n}") for n in range(2, 12)], F.lit(None).cast("string").alias("none"))
+    keys = layout.z_order_key(rows, rows.columns).agg(F.min("_z"), F.countDistinct("_z")).first()
+    assert keys[0] >= 0 and keys[1] > 100
 
 
 def test_partitioned_write_replaces_only_touched(spark, scratch_dir):
@@ -159,6 +169,15 @@ def test_quarantine_splits_rows(spark, scratch_dir):
 def test_replay_merge_resumes(spark, scratch_dir):
     from memberlens.operators.dedup import dedup_latest
     from memberlens.plans import history, refresh
+
+    class Stops(Lakehouse):
+        """Stops after the second wave is written and before it is recorded."""
+
+        def append(self, *args):
+            if self.exists("silver", "calls_progress"):
+                raise InterruptedError
+            super().append(*args)
+
     lake = Lakehouse(spark, scratch_dir, prefix="t_replay_")
     # Made-up calls over five loads, with re-sent and NULL keys.
     loads = [f"2024-01-0{d} 01:00:00" for d in range(1, 6)]
@@ -167,12 +186,12 @@ def test_replay_merge_resumes(spark, scratch_dir):
         part = _bronze_calls(spark, [{"call_id": k, "member_id": f"M{i}"} for k in (["C1", "C2", None][: i % 3 + 1]
                                                                                       + [f"N{i}"])], at)
         rows = part if rows is None else rows.unionByName(part)
-    first = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", "calls_progress", max_batches=2)
-    assert first.count() == 2
-    done = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", "calls_progress")
+    with pytest.raises(InterruptedError):
+        refresh.replay_merge(Stops(spark, scratch_dir, prefix="t_replay_"), rows, "call_id", "silver", "calls", 2)
+    done = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", 1)
     want = history.replay_stats(rows, "call_id")
     assert sorted(done.collect()) == sorted(want.collect())
-    final = lake.read("silver", "calls")
+    final = refresh.replayed_rows(lake, "call_id", "silver", "calls")
     expect = dedup_latest(rows, "call_id")
     assert final.exceptAll(expect).count() == 0 and expect.exceptAll(final).count() == 0
 
