@@ -9,6 +9,9 @@ columns of ``docs``:
 3. near copies: of each group of near-duplicates the one with the smallest id stays.
 4. mix: sources take part by weight; a document appears as often as the mix takes it.
 5. token ids: every text is encoded.
+
+Ids may be NULL, or stand for several rows. Every decision about a row is therefore carried back to
+it by its place in the stored documents, not by its id.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm import codec, exact, language, mixing, simhash
-from memberlens.llm.batches import fold, shared_folder
+from memberlens.llm.batches import fold, shared_folder, written
 
 #: Least probability of the predicted language.
 CLEAR = 0.5
@@ -30,6 +34,16 @@ def _model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``, which no two rows share and every read gives alike: the row's file and
+    its number there. Documents that are not read from Parquet are written first."""
+    try:
+        place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number"))
+        return docs.select("*", place.alias("_place"))
+    except AnalysisException:
+        return with_place(written(docs))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labels teach. ``lang`` is filled in where it was NULL."""
     model = language.fit(docs.where(fold("doc_id") != 0), _model_file())
@@ -39,19 +53,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return docs.join(exact.exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_place(docs).withColumn("_row", F.struct("doc_id", "_place"))  # the largest has the largest id
+    copies = exact.exact_duplicates(rows, doc_id="_row").where("NOT kept").select("_row._place")
+    return rows.join(copies, "_place", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # The smallest row has the smallest id, and none only where the whole group has none.
+    rows = with_place(docs).withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place"))
+    groups = simhash.near_duplicates(rows, words=4, max_bits=4, doc_id="_row")
+    copies = groups.where("_row._place != component_id._place").select("_row._place")
+    return rows.join(copies, "_place", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, each as often as it does."""
-    taken = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
+    rows = with_place(docs).withColumn("_content", F.xxhash64("doc_id", "text"))
+    taken = mixing.mix(rows, doc_id="_place", shuffle_by="_content").where("copies > 0").select("_place", F.col("copies").alias("_copies"))
+    mixed = rows.join(taken, "_place")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 

@@ -47,14 +47,17 @@ def targets(sources: DataFrame, budget: int, repeats: int) -> DataFrame:
     return full.withColumn("target", F.when(F.col("full"), most).otherwise(left * F.col("weight") / weight)).drop("full")
 
 
-def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", repeats: int = 3, seed: int = 42) -> DataFrame:
+def mix(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", repeats: int = 3, seed: int = 42, shuffle_by: str | None = None
+) -> DataFrame:
     """(doc_id, size, source_size, target, taken, copies) for every row of ``docs``.
 
     The budget is the size of all documents in words, shared by rotating_weights(). ``copies`` is how
     often the mix takes the document, at most ``repeats`` times, and ``taken`` the words of these. The document
     that crosses the budget is taken whole. Documents without words are in the mix once.
-    The order depends on ids and ``seed`` only, so a rerun takes the same documents."""
-    spread = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(doc_id)), 11)
+    The order depends on ids and ``seed`` only, so a rerun takes the same documents. With ``shuffle_by``
+    that column's values give the order, and ids only part equal ones."""
+    spread = F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(shuffle_by or doc_id)), 11)
     rows = stored(docs.select(
         named(doc_id).alias("id"), named(source).alias("source"), word_count(named(text)).alias("size"),
         spread.alias("place"), F.monotonically_increasing_id().alias("row"),
