@@ -1,7 +1,8 @@
 """The text and vector operators applied to the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``embeddings.parquet`` and ``labels.parquet`` and returns a DataFrame over all their rows.
+``embeddings.parquet``, ``labels.parquet``, ``benchmark.parquet`` and ``pages.parquet`` and
+returns a DataFrame over all their rows.
 Vocabulary files are read from the folder that TOKENIZER_DIR names.
 """
 
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm import codec, exact, language, lengths, mixing, simhash, substring, topk, toxicity
+from memberlens.llm import codec, content, exact, language, lengths, lexical, mixing, phrases, simhash, substring, topk, toxicity
 from memberlens.llm.batches import fold
 
 
@@ -78,3 +79,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The copy that stays for every document."""
     return exact.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with weights learned from the pages that label theirs."""
+    pages = _table(spark, folder, "pages")
+    found = content.extract(pages, content.fit(pages), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
