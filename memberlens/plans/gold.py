@@ -42,7 +42,12 @@ def leakage_by_group(calls: DataFrame) -> DataFrame:
             count_if(F.col("resolved")).alias("resolved_count"),
         )
     )
-    agg = agg.select(
+    return leakage_rates(agg)
+
+
+def leakage_rates(totals: DataFrame) -> DataFrame:
+    """The leakage mart's columns from the totals of its groups."""
+    agg = totals.select(
         *LEAKAGE_GRAIN, "leakage_count", "avg_handle_time", "total_cost", "unique_members",
         "negative_sentiment_count", "resolved_count",
         ratio("total_cost", "leakage_count").alias("avg_cost_per_call"),
@@ -54,7 +59,11 @@ def leakage_by_group(calls: DataFrame) -> DataFrame:
 
 def digital_call_leakage(calls: DataFrame) -> DataFrame:
     """Leaked calls by day, topic, member group and failure type, ranked by cost."""
-    agg = leakage_by_group(calls)
+    return rank_leakage(leakage_by_group(calls))
+
+
+def rank_leakage(agg: DataFrame) -> DataFrame:
+    """The leakage mart with its groups' rank by cost."""
     ranked = banded_rank(agg, "total_cost", LEAKAGE_GRAIN, "cost_rank")
     cols = [c for c in agg.columns if c != "year_month"]
     return ranked.select(*cols, "cost_rank", "year_month")
@@ -73,7 +82,12 @@ def repeat_calls_analysis(calls: DataFrame) -> DataFrame:
         count_if(F.col("transferred")).alias("transferred_calls"),
         count_if(~F.col("resolved")).alias("unresolved_calls"),
     )
-    return agg.select(
+    return demand_rates(agg)
+
+
+def demand_rates(totals: DataFrame) -> DataFrame:
+    """The repeat-call mart's columns from the totals of its groups."""
+    return totals.select(
         "*",
         pct("repeat_calls", "total_calls").alias("repeat_call_rate"),
         pct("negative_calls", "total_calls").alias("negative_sentiment_pct"),

@@ -66,8 +66,8 @@ def silver_refresh(lake: Lakehouse, processed_at=None, settings: Settings = DEFA
     return lake.spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
-def gold_refresh(lake: Lakehouse, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
-    """Rebuild the five gold tables and register the three views; one row per object."""
+def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
+    """Write the five gold tables from the silver tables; returns rows per table."""
     lake.require("silver", SILVER_TABLES.values())
     s = {feed: lake.read("silver", SILVER_TABLES[feed]) for feed in FEEDS}
     calls, digital = s["call_center"], s["digital_interactions"]
@@ -79,7 +79,12 @@ def gold_refresh(lake: Lakehouse, as_of=None, settings: Settings = DEFAULT) -> D
         "member_journey_timeline": gold.member_journey_timeline(
             s["members"], digital, calls, s["surveys"], s["claims"], s["pharmacy"]),
     }
-    rows = [(name, "table", _write_counted(lake, df, "gold", name)) for name, df in built.items()]
+    return {name: _write_counted(lake, df, "gold", name) for name, df in built.items()}
+
+
+def gold_refresh(lake: Lakehouse, as_of=None, settings: Settings = DEFAULT) -> DataFrame:
+    """Rebuild the five gold tables and register the three views; one row per object."""
+    rows = [(name, "table", n) for name, n in build_gold(lake, settings).items()]
     views = {
         "current_week_leakage": gold.current_week_leakage(lake.read("gold", "digital_call_leakage"), as_of),
         "trending_up_opportunities": gold.trending_up_opportunities(lake.read("gold", "top_opportunities")),

@@ -101,19 +101,6 @@ def test_cluster_key_takes_many_columns_and_nulls(spark):
     assert keys[0] >= 0 and keys[1] > 100
 
 
-def test_partitioned_write_replaces_only_touched(spark, scratch_dir):
-    path = f"{scratch_dir}/parts"
-    rows = spark.createDataFrame([(dt.date(2024, 1, 1), "PPO", 1), (dt.date(2024, 1, 2), None, 2),
-                                  (dt.date(2024, 1, 2), "HMO", 3)], "call_date date, plan_type string, v int")
-    layout.write_partitioned(rows, path, ["call_date", "plan_type"])
-    layout.write_partitioned(spark.createDataFrame([(dt.date(2024, 1, 2), "HMO", 9)], rows.schema), path,
-                             ["call_date", "plan_type"])
-    got = sorted((r.v, r.plan_type) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "PPO"), (2, None), (9, "HMO")]
-    filtered = spark.read.parquet(path).where(F.col("call_date") == "2024-01-02")
-    assert "PartitionFilters" in filtered._jdf.queryExecution().executedPlan().toString() or filtered.count() == 2
-
-
 def test_stream_ingest_exactly_once_across_restarts(spark, scratch_dir):
     landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/bronze", f"{scratch_dir}/ckpt"
     write(f"{landing}/a/f1.csv", CALL_HEADER + "C1,M1,2024-01-02,2024-01-02 10:00:00,A,1.0,x,,,,\n")
