@@ -6,8 +6,10 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +52,47 @@ def test_encoding_finds_the_best_score_and_decodes(spark, odd_docs):
 
 
 def test_language_sums_over_all_segmentations():
-    tables = language.Pieces([b" a", b" ab", b"b", b"c", b"bc"])
-    chance = np.where(tables.piece >= 0, 0.2, 0.0)[:, None]
-    model = language.LanguageModel(tables, ["xx"], np.ones(1), chance)
-    score = model.word_scores(language.letter_words(pa.array(["abc"])))[0, 0]
-    assert np.isclose(np.exp(score), 0.2**3 + 2 * 0.2**2, rtol=1e-4)  # a|b|c, a|bc, ab|c
+    """Words of up to several hundred bytes, against a plain sum over the places where a piece can end."""
+    pieces = [b" a", b" ab", b"b", b"c", b"bc", b"abcab", "\u0939\u093f".encode()]
+    tables = language.Pieces(pieces)
+    chance = np.where(tables.piece >= 0, 0.1 + 0.1 * np.maximum(tables.piece, 0) / len(pieces), 0.0)
+    model = language.LanguageModel(tables, ["xx", "yy"], np.ones(2), np.stack([chance, chance / 3], axis=1))
+    texts = ["abc", "abcab" * 12, "cb" * 150, "zz" * 90, "\u0939\u093f" * 30, "ab"]
+    words = language.letter_words(pa.array(texts))
+    scores = model.word_scores(words)
+    for text, word in zip(texts, words.index[words.bounds[:-1]], strict=True):
+        data = b" " + text.encode()
+        for column, factor in enumerate((1, Fraction(1, 3))):
+            by_piece = {p: Fraction(float(c)) * factor for s, c in enumerate(chance) if (i := tables.piece[s]) >= 0 for p in [pieces[i]]}
+            sums = [Fraction(1)]
+            for end in range(1, len(data) + 1):
+                ending = (sums[end - len(p)] * q for p, q in by_piece.items() if data[:end].endswith(p))
+                sums.append(sums[-1] * Fraction(language.STRAY_BYTE) + sum(ending))
+            exact_log = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+            assert math.isclose(scores[word, column], exact_log, rel_tol=1e-9)
+
+
+def test_language_words_are_parted_alike():
+    words = language.letter_words(pa.array(["L\u2019eau, l'EAU \u0939\u093f\u0928\u094d\u0926\u0940\u0964\u6c34\u3002\u706b 7x7"]))
+    inner = language.inner_words(words)
+    spelled = [inner.data[s : s + n].tobytes().decode() for s, n in zip(inner.starts, inner.lengths, strict=True)]
+    found = [spelled[i] for w in words.index for i in inner.index[inner.bounds[w] : inner.bounds[w + 1]]]
+    assert found == [" l", " eau", " l", " eau", " \u0939\u093f\u0928\u094d\u0926\u0940", " \u6c34", " \u706b", " x"]
+
+
+def test_every_label_is_learned(spark, monkeypatch):
+    """250 made-up languages, each with words of its own, in several models."""
+    pick = random.Random(4)
+    words = {f"x{i:03}": ["".join(pick.choices("abcdefghijklmnoprstuvwz", k=7)) for _ in range(4)] for i in range(250)}
+    rows = [(" ".join(pick.choices(own, k=9)), lang, 1) for lang, own in words.items() for _ in range(5)]
+    models = language.fit(spark.createDataFrame(rows, "text string, lang string, score int"), PIECES)
+    assert [len(m.languages) for m in models] == [64, 64, 64, 58]
+    asked = spark.createDataFrame([(" ".join(own), lang, 1) for lang, own in words.items()] + [(None, "x", 1), ("1 2", "x", 1)], "text string, lang string, score int")
+    found = language.identify(asked, models)
+    assert found.columns == ["text", "lang", "lang_pred", "score"]
+    found = found.collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 245 and all(0 <= r.score <= 1 for r in found)
+    assert [(r.lang_pred, r.score) for r in found if r.lang == "x"] == [("und", 0.0)] * 2
 
 
 def test_language_of_held_out_and_odd_texts(spark, odd_docs):
