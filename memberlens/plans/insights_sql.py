@@ -173,3 +173,43 @@ runs AS (SELECT *, max(CASE WHEN NOT again THEN place END) OVER (PARTITION BY me
 SELECT interaction_id, member_id, interaction_type, interaction_timestamp, before AS previous_interaction_id,
   CAST(place - start + 1 AS INTEGER) AS failures_in_row
 FROM runs WHERE again"""
+
+CALLS_CAUSED_BY_FAILURES_SQL = "WITH " + SILVER + """,
+attempts AS (
+  SELECT d.member_id, interaction_type, tenure_bucket, is_failure, interaction_timestamp AS t
+  FROM digital_clean d JOIN members_clean m ON d.member_id = m.member_id
+  WHERE interaction_type IS NOT NULL AND outcome IS NOT NULL AND interaction_timestamp IS NOT NULL),
+histories AS (
+  SELECT interaction_type, tenure_bucket, is_failure,
+    EXISTS (SELECT 1 FROM calls_cur c WHERE c.member_id = a.member_id AND call_timestamp > t AND call_timestamp <= t + INTERVAL 24 HOUR) AS called,
+    EXISTS (SELECT 1 FROM attempts b WHERE b.member_id = a.member_id AND b.is_failure AND b.t >= a.t - INTERVAL 24 HOUR AND b.t < a.t) AS failed,
+    least(2, (SELECT count(*) FROM calls_cur c WHERE c.member_id = a.member_id AND call_timestamp < t AND call_timestamp >= t - INTERVAL 30 DAY)) AS calls
+  FROM attempts a),
+blocks AS (
+  SELECT interaction_type, count(*) FILTER (WHERE is_failure) AS n1, count(*) FILTER (WHERE NOT is_failure) AS n0,
+    avg(CAST(called AS INT)) FILTER (WHERE is_failure) AS p1, avg(CAST(called AS INT)) FILTER (WHERE NOT is_failure) AS p0
+  FROM histories GROUP BY interaction_type, tenure_bucket, failed, calls HAVING n1 > 0 AND n0 > 0),
+shares AS (
+  SELECT interaction_type, sum(n1)::BIGINT AS failures, 100 * sum(n1 * p1) / sum(n1) AS call_pct, 100 * sum(n1 * p0) / sum(n1) AS expected_pct,
+    100 * sqrt(sum((n1 * n1) * (p1 * (1 - p1) / n1 + p0 * (1 - p0) / n0))) / sum(n1) AS error
+  FROM blocks GROUP BY interaction_type)
+SELECT interaction_type, failures, call_pct, expected_pct, call_pct - expected_pct AS excess_pct,
+  call_pct - expected_pct - 1.96 * error AS low_pct, call_pct - expected_pct + 1.96 * error AS high_pct,
+  failures * (call_pct - expected_pct) / 100 AS caused_calls, 12.5::DOUBLE * failures * (call_pct - expected_pct) / 100 AS caused_cost
+FROM shares"""
+
+# Which calls each fix would avoid; the greedy choice among the fixes has no SQL.
+AVOIDED_BY_FIX = "WITH " + SILVER + "," + CLAIMS_CURRENT + """,
+numbered AS (
+  SELECT row_number() OVER () AS call, *,
+    lag(call_timestamp) OVER (PARTITION BY member_id, call_topic ORDER BY call_timestamp NULLS FIRST, call_id NULLS FIRST) AS before
+  FROM calls_enriched)
+SELECT call, coalesce(sentiment_clean = 'negative', false) AS negative, 'Digital' AS lever, interaction_type AS issue,
+  coalesce(failure_reason, outcome_clean) AS cause
+FROM numbered c JOIN digital_clean d ON c.member_id = d.member_id AND is_failure AND call_timestamp > interaction_timestamp
+  AND call_timestamp <= interaction_timestamp + INTERVAL 24 HOUR
+UNION SELECT call, coalesce(sentiment_clean = 'negative', false), 'Operations', call_topic, NULL FROM numbered
+WHERE member_id IS NOT NULL AND call_topic IS NOT NULL AND call_timestamp <= before + INTERVAL 7 DAY
+UNION SELECT call, coalesce(sentiment_clean = 'negative', false), 'Communications', 'Denied claim', denial_reason
+FROM numbered c JOIN claims_cur l ON c.member_id = l.member_id AND status = 'Denied' AND call_timestamp > claim_date
+  AND call_timestamp <= claim_date + INTERVAL 7 DAY"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.dedup import dedup_latest
-from memberlens.plans import briefing, gold, history, insights, journeys, models, quality, reports, silver, sketches
+from memberlens.plans import briefing, causes, gold, history, insights, journeys, models, quality, reports, silver, sketches
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -434,6 +434,17 @@ def churn_panel(spark, root, first: str, last: str) -> tuple[DataFrame, list[str
     return insights.churn_panel(layers.members, _departures(spark, root), events, first, last), list(events)
 
 
+def calls_caused_by_failures(spark, root):
+    layers = Layers(spark, root)
+    calls = silver.current_rows(layers.raw["call_center"], "call_center")
+    return causes.calls_caused_by_failures(layers.digital, calls, layers.members)
+
+
+def next_best_fixes(spark, root):
+    layers = Layers(spark, root)
+    return causes.next_best_fixes(layers.raw["call_center"], _calls_once(layers), layers.digital, layers.claims)
+
+
 def churn_drivers(spark, root, first: str = "2023-04-01", last: str = "2024-09-01"):
     return insights.churn_drivers(*churn_panel(spark, root, first, last))
 
