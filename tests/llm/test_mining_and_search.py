@@ -61,6 +61,8 @@ def _phrases_by_hand(rows, least, longest, limit):
 @pytest.mark.parametrize("block", [phrases.BLOCK, 7])
 def test_phrases_match_counting_by_hand(docs, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK", block)
+    monkeypatch.setattr(phrases, "STRETCH", 20 * block)
+    monkeypatch.setattr(phrases, "PAIRS", 100 * block)
     expected = _phrases_by_hand(docs.collect(), 5, 4, 40)
     assert len({row[0] for row in expected}) == 3 and any(row[2].count(" ") == 3 for row in expected)
     assert sorted(map(tuple, phrases.collocations(docs, least=5, limit=40).collect())) == expected
