@@ -213,3 +213,15 @@ WHERE member_id IS NOT NULL AND call_topic IS NOT NULL AND call_timestamp <= bef
 UNION SELECT call, coalesce(sentiment_clean = 'negative', false), 'Communications', 'Denied claim', denial_reason
 FROM numbered c JOIN claims_cur l ON c.member_id = l.member_id AND status = 'Denied' AND call_timestamp > claim_date
   AND call_timestamp <= claim_date + INTERVAL 7 DAY"""
+
+BROKEN_JOURNEYS = "WITH " + DIGITAL_CURRENT + "," + PHARMACY_CURRENT + """,
+attempts AS (
+  SELECT 'digital' AS channel, interaction_id AS id, member_id, interaction_type AS task, timezone('UTC', interaction_timestamp) AS made,
+    coalesce(lower(trim(outcome)) IN ('failure', 'abandoned'), false) AS failed, INTERVAL 24 HOUR AS patience FROM digital_cur
+  UNION ALL SELECT 'pharmacy', rx_id, member_id, drug_name, CAST(fill_date AS TIMESTAMP), coalesce(denied_flag, false), INTERVAL 7 DAY FROM pharmacy_cur),
+ordered AS (
+  SELECT *, made + patience AS deadline, lead(made) OVER (PARTITION BY channel, member_id, task ORDER BY made, id) AS retry,
+    max(made) OVER (PARTITION BY channel) AS clock
+  FROM attempts WHERE id IS NOT NULL AND member_id IS NOT NULL AND task IS NOT NULL AND made IS NOT NULL)
+SELECT channel, id AS attempt_id, member_id, task, made AS failed_at, deadline
+FROM ordered WHERE failed AND deadline < clock AND (retry IS NULL OR retry > deadline)"""
