@@ -37,15 +37,17 @@ def with_arrow_columns(
     keep = [c for c in (df.columns if keep is None else keep) if c not in outputs]
     columns = list(dict.fromkeys([*keep, *inputs]))
     places = [columns.index(c) for c in inputs]
+    plain = [f"c{i}" for i in range(len(keep) + len(outputs))]  # on the way, as a column's name may hold a dot
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             made = compute(*(batch.column(i) for i in places))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], [*keep, *outputs])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], plain)
 
-    picked = df.select(*map(named, columns))
-    kinds = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in picked.schema[: len(keep)]]
-    return picked.mapInArrow(run, ", ".join([*kinds, *(f"`{k}` {v}" for k, v in outputs.items())]))
+    picked = df.select(*[named(c).alias(f"c{i}") for i, c in enumerate(columns)])
+    kinds = [f.dataType.simpleString() for f in picked.schema[: len(keep)]] + list(outputs.values())
+    found = picked.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in zip(plain, kinds, strict=True)))
+    return found.toDF(*keep, *outputs)
 
 
 def shared_folder(context: SparkContext) -> str:

@@ -55,3 +55,21 @@ def test_mix_keeps_its_budget_where_many_rows_share_an_id(spark, documents):
     assert 9_000 <= sum(words.values()) <= 9_010
     assert all(abs(words[s] - want) <= 10 for s, want in {"a": 1_500, "b": 3_000, "c": 4_500}.items())
     assert max(_texts(mixed).values()) <= 3
+
+
+def test_other_columns_come_back_as_they_were(spark, scratch_dir):
+    """Columns of any name pass through all stages, as do texts that hold nothing and an empty table."""
+    names = ["_place", "place", "row", "found", "score", "times", "copy", "content", "_lang", "a.b", "id", "print", "size"]
+    words = "the house and the water with many good words for all people of this old town".split()
+    rows = [(i, " ".join(words[(i * k) % len(words)] + str(i) * (k % 3 == 0) for k in range(1, 80)) if i else None, "en", "web", *[f"{n} {i}" for n in names]) for i in range(12)]
+    quoted = ", ".join(f"`{n}` string" for n in names)
+    spark.createDataFrame(rows, f"{SCHEMA}, {quoted}").write.parquet(f"{scratch_dir}/documents")
+    docs = spark.read.parquet(f"{scratch_dir}/documents")
+    for _, stage in pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch_dir)
+        assert found.columns == docs.columns
+        left = found.collect()
+        assert left and all(tuple(r)[4:] == tuple(f"{n} {r.doc_id}" for n in names) for r in left)
+        assert stage(spark, docs.limit(0), scratch_dir).collect() == []
+    assert {r.doc_id for r in pipeline.encode_text(spark, docs, "").collect()} == set(range(12))
+    assert pipeline.encode_text(spark, docs.limit(0), "").collect() == []
