@@ -20,11 +20,11 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm import codec, exact, language, mixing, simhash
-from memberlens.llm.batches import fold, shared_folder, written
+from memberlens.llm.batches import fold, named, shared_folder, written
 
 #: Least probability of the predicted language.
 CLEAR = 0.5
@@ -34,45 +34,64 @@ def _model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def with_place(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_place``, which no two rows share and every read gives alike: the row's file and
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as it takes to be none of the documents' columns."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_place(docs: DataFrame, place: str) -> DataFrame:
+    """``docs`` with ``place``, which no two rows share and every read gives alike: the row's file and
     its number there. Documents that are not read from Parquet are written first."""
     try:
-        place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number"))
-        return docs.select("*", place.alias("_place"))
+        at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("number"))
+        return docs.select("*", at.alias(place))
     except AnalysisException:
-        return with_place(written(docs))
+        return with_place(written(docs), place)
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [named(column) for column in docs.columns]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labels teach. ``lang`` is filled in where it was NULL."""
     model = language.fit(docs.where(fold("doc_id") != 0), _model_file())
-    found = language.identify(docs, model, lang="_lang", score="_score").where((F.col("_lang") != language.UNKNOWN) & (F.col("_score") >= CLEAR))
-    return found.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    found, score = unused(docs, "found"), unused(docs, "score")
+    clear = language.identify(docs, model, lang=found, score=score).where((F.col(found) != language.UNKNOWN) & (F.col(score) >= CLEAR))
+    return clear.withColumn("lang", F.coalesce("lang", found)).select(_columns(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = with_place(docs).withColumn("_row", F.struct("doc_id", "_place"))  # the largest has the largest id
-    copies = exact.exact_duplicates(rows, doc_id="_row").where("NOT kept").select("_row._place")
-    return rows.join(copies, "_place", "left_anti").select(docs.columns)
+    place, row = unused(docs, "place"), unused(docs, "row")
+    rows = with_place(docs, place)
+    named_rows = rows.select("text", F.struct("doc_id", F.col(place).alias("place")).alias(row))  # the largest has the largest id
+    copies = exact.exact_duplicates(named_rows, doc_id=row).where("NOT kept").select(F.col(f"{row}.place").alias(place))
+    return rows.join(copies, place, "left_anti").select(_columns(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    place, row = unused(docs, "place"), unused(docs, "row")
+    rows = with_place(docs, place)
     # The smallest row has the smallest id, and none only where the whole group has none.
-    rows = with_place(docs).withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place"))
-    groups = simhash.near_duplicates(rows, words=4, max_bits=4, doc_id="_row")
-    copies = groups.where("_row._place != component_id._place").select("_row._place")
-    return rows.join(copies, "_place", "left_anti").select(docs.columns)
+    named_rows = rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(place).alias("place")).alias(row))
+    groups = simhash.near_duplicates(named_rows, words=4, max_bits=4, doc_id=row)
+    copies = groups.where(F.col(f"{row}.place") != F.col("component_id.place")).select(F.col(f"{row}.place").alias(place))
+    return rows.join(copies, place, "left_anti").select(_columns(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, each as often as it does."""
-    rows = with_place(docs).withColumn("_content", F.xxhash64("doc_id", "text"))
-    taken = mixing.mix(rows, doc_id="_place", shuffle_by="_content").where("copies > 0").select("_place", F.col("copies").alias("_copies"))
-    mixed = rows.join(taken, "_place")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    place, times, copy = (unused(docs, name) for name in ("place", "times", "copy"))
+    rows = with_place(docs, place)
+    asked = rows.select(place, "text", "source", F.xxhash64("doc_id", "text").alias("content"))
+    taken = mixing.mix(asked, doc_id=place, shuffle_by="content").where("copies > 0").select(place, F.col("copies").alias(times))
+    mixed = rows.join(taken, place)
+    return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(_columns(docs))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
