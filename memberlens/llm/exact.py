@@ -6,9 +6,10 @@ count before any shuffle. A directory sends each key, by its leading bits, to a
 bucket holds more than ``capacity`` entries the directory doubles and that bucket splits.
 One task owns each bucket and writes its entries, in key order, to files that all executors share.
 
-Entries that stand for several rows are then checked byte by byte: their texts are grouped by
-key and whole text, so different texts under one key form a chain of groups of their own.
-Only the digest carries a group's verdict back to its rows.
+Texts whose key several rows have then go to the owner of their bucket, which puts those under one
+key in a row and compares the bytes of neighbours: equal texts form a link of that key's chain,
+different texts under one key form further links. Copies are counted on the way, so the owner gets a
+few rows for a text however common it is. Only the digest carries a link's verdict back to its rows.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from __future__ import annotations
 import math
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.batches import named, stored, written
 
 
+#: A bucket's owner gets at most so many rows for one text.
+COPIES = 16
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     plain = F.octet_length(text) == F.char_length(text)
@@ -57,6 +62,17 @@ def build_index(signed: DataFrame, capacity: int) -> DataFrame:
     return written(placed.repartition("bucket").sortWithinPartitions("bucket", "key").select("bucket", "key", "digest", "rows"))
 
 
+def chained(texts: DataFrame) -> DataFrame:
+    """(key, text, size, keep_id) for the texts of all buckets: rows with ``bucket``, ``key``, ``text`` and ``id``."""
+    part = F.pmod(F.spark_partition_id(), F.lit(COPIES))
+    counted = texts.groupBy("bucket", "key", "text", part.alias("part")).agg(F.count("*").alias("size"), F.max("id").alias("keep_id"))
+    owned = counted.repartition("bucket")
+    chain = Window.partitionBy("bucket", "key").orderBy("text")
+    differs = F.coalesce(F.col("text") != F.lag("text").over(chain), F.lit(True))
+    links = owned.withColumn("differs", differs.cast("int")).withColumn("link", F.sum("differs").over(chain))
+    return links.groupBy("bucket", "key", "link").agg(F.first("text").alias("text"), F.sum("size").alias("size"), F.max("keep_id").alias("keep_id"))
+
+
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity: int = 100_000) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
@@ -66,11 +82,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     texts = docs.select(named(doc_id).alias("id"), lower_ascii(F.coalesce(named(text), F.lit(""))).alias("text"))
     keyed = texts.withColumn("key", F.xxhash64("text"))
     signed = stored(keyed.select("id", "key", F.sha2("text", 256).alias("digest")))
-    several = written(build_index(signed, capacity).where("rows > 1").select("key").distinct())
-    groups = (
-        keyed.join(several, "key").groupBy("key", "text").agg(F.count("*").alias("size"), F.max("id").alias("keep_id"))
-        .select("key", F.sha2("text", 256).alias("digest"), "size", "keep_id")
-    )
+    several = written(build_index(signed, capacity).where("rows > 1").select("bucket", "key").distinct())
+    groups = chained(keyed.join(several, "key")).select("key", F.sha2("text", 256).alias("digest"), "size", "keep_id")
     found = signed.join(groups, ["key", "digest"], "left")
     alone = F.col("size").isNull()
     keep = F.when(alone, F.col("id")).otherwise(F.col("keep_id"))

@@ -107,6 +107,17 @@ def test_language_of_held_out_and_odd_texts(spark, odd_docs):
     assert {r.lang_pred for r in language.identify(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_texts_under_one_key_are_told_apart(spark):
+    """Made-up rows of which many share a key though their texts differ."""
+    rows = [(i % 3, i % 5, f"text {i % 7}", i) for i in range(400)]
+    texts = spark.createDataFrame(rows, "bucket long, key long, text string, id long").repartition(6)
+    groups: dict = {}
+    for _, key, text, i in ((b, (b, k), t, i) for b, k, t, i in rows):
+        groups.setdefault((key[1], text, key[0]), []).append(i)
+    expected = sorted((key, text, len(ids), max(ids)) for (key, text, _), ids in groups.items())
+    assert sorted(_rows(exact.chained(texts).select("key", "text", "size", "keep_id"))) == expected
+
+
 def test_exact_duplicates_match_grouping_by_text(spark, odd_docs):
     found = {r.doc_id: r for r in exact.exact_duplicates(odd_docs, capacity=2).collect()}  # many splits
     groups: dict = {}
