@@ -113,10 +113,15 @@ def time_bin(ts: str | Column, width_seconds: int) -> Column:
 
 
 def decimal_text(c: str | Column) -> Column:
-    """Number as plain decimal text with at least one fraction digit ('8.0', '12000000.5')."""
+    """Number as plain decimal text with at least one fraction digit ('8.0', '12000000.5', '0.0005')."""
     number = col(c).cast("double")
-    plain = F.regexp_replace(number.cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(F.abs(number) >= 1e7, plain).otherwise(number.cast("string"))
+
+    def plain(kind: str) -> Column:
+        return F.regexp_replace(number.cast(kind).cast("string"), r"(\.\d+?)0+$", "$1")
+
+    # Between these bounds a double's own text has no exponent.
+    return (F.when(F.abs(number) >= 1e7, plain("decimal(38,6)"))
+            .when((F.abs(number) < 1e-3) & (number != 0), plain("decimal(38,18)")).otherwise(number.cast("string")))
 
 
 def file_path(c: str | Column) -> Column:

@@ -165,7 +165,7 @@ def leaking_journeys(leakage: DataFrame, as_of=None, lookback_days: int = 30, n:
     )
 
 
-def leakage_summary(leakage: DataFrame, kpis: DataFrame, as_of=None, lookback_days: int = 30) -> DataFrame:
+def leakage_summary(leakage: DataFrame, calls: DataFrame, as_of=None, lookback_days: int = 30) -> DataFrame:
     """One row: leaked calls, cost, mean handle time, distinct failure types and topics, and
     the leakage rate over all calls in the window."""
     rows = _typed_leakage(leakage, as_of, lookback_days)
@@ -176,8 +176,8 @@ def leakage_summary(leakage: DataFrame, kpis: DataFrame, as_of=None, lookback_da
         F.countDistinct("failed_interaction_type").alias("unique_failure_types"),
         F.countDistinct("call_topic").alias("unique_call_topics"),
     )
-    calls = lookback(kpis, "call_date", lookback_days, as_of).agg(F.sum("total_calls").alias("_calls"))
-    return summary.crossJoin(calls).select(
+    every = lookback(calls, "call_date", lookback_days, as_of).agg(F.count(F.lit(1)).alias("_calls"))
+    return summary.crossJoin(every).select(
         "total_leakage", "total_cost", "avg_handle_time", "unique_failure_types", "unique_call_topics",
         F.try_divide(F.lit(100.0) * F.col("total_leakage"), F.col("_calls")).alias("leakage_rate"),
     )

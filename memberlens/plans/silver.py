@@ -47,11 +47,14 @@ def attach_members(fact: DataFrame, members_clean: DataFrame, cols: list[str], h
     return fact.join(attrs, fact["member_id"] == attrs["_m_id"], how).drop("_m_id")
 
 
-def member_exists(fact: DataFrame, members_clean: DataFrame) -> DataFrame:
-    """Add ``member_exists``: the fact's member_id is non-NULL and a current member.
+def member_exists(fact: DataFrame, members_clean: DataFrame | None) -> DataFrame:
+    """Add ``member_exists``: the fact's member_id is non-NULL and a current member. Without
+    ``members_clean`` it is NULL, for reports that don't ask.
 
     Member ids are unique in silver, so the left join adds no rows.
     """
+    if members_clean is None:
+        return fact.withColumn("member_exists", F.lit(None).cast("boolean"))
     known = members_clean.where(F.col("member_id").isNotNull()).select(
         F.col("member_id").alias("_known_id"), F.lit(True).alias("_known")
     )
@@ -92,7 +95,7 @@ def clean_claims(raw: DataFrame, members_clean: DataFrame, processed_at=None) ->
     )
 
 
-def clean_digital(raw: DataFrame, members_clean: DataFrame, processed_at=None) -> DataFrame:
+def clean_digital(raw: DataFrame, members_clean: DataFrame | None, processed_at=None) -> DataFrame:
     cur = member_exists(current_rows(raw, "digital_interactions"), members_clean)
     outcome = normalize_label("outcome")
     return cur.select(
@@ -176,7 +179,7 @@ def clean_calls(raw: DataFrame, members_clean: DataFrame, digital_clean: DataFra
     return linked.select(*CALL_COLUMNS)
 
 
-def clean_surveys(raw: DataFrame, members_clean: DataFrame, processed_at=None) -> DataFrame:
+def clean_surveys(raw: DataFrame, members_clean: DataFrame | None, processed_at=None) -> DataFrame:
     cur = member_exists(current_rows(raw, "surveys"), members_clean)
     return cur.select(
         *raw_columns("surveys"),

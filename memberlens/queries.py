@@ -46,6 +46,11 @@ class Layers:
     def digital(self) -> DataFrame:
         return silver.clean_digital(self.raw["digital_interactions"], self.members, self.processed_at)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Digital interactions whose members are not looked up."""
+        return silver.clean_digital(self.raw["digital_interactions"], None, self.processed_at)
+
     @cached_property
     def calls(self) -> DataFrame:
         return silver.clean_calls(self.raw["call_center"], self.members, self.digital, "all",
@@ -220,7 +225,7 @@ def leaking_journeys(spark, root, as_of=None):
 
 def leakage_summary(spark, root, as_of=None):
     layers = Layers(spark, root)
-    return reports.leakage_summary(layers.leakage, layers.kpis, as_of)
+    return reports.leakage_summary(layers.leakage, layers.calls, as_of)
 
 
 def top_failure_types(spark, root, as_of=None):
@@ -286,7 +291,7 @@ def costliest_topics(spark, root):
 
 
 def digital_outcomes(spark, root):
-    return reports.digital_outcomes(Layers(spark, root).digital)
+    return reports.digital_outcomes(Layers(spark, root).visits)
 
 
 def member_playback(spark, root, member_id: str = "M00000001", n: int = 50):
@@ -364,7 +369,7 @@ def member_history_scd2(spark, root):
 # Sketches, journeys and models ---------------------------------------------------------------
 
 def approx_daily_unique_members(spark, root):
-    return sketches.daily_unique_members(Layers(spark, root).digital)
+    return sketches.daily_unique_members(Layers(spark, root).visits)
 
 
 def approx_handle_time_quantiles(spark, root):
@@ -372,11 +377,11 @@ def approx_handle_time_quantiles(spark, root):
 
 
 def approx_heavy_members(spark, root):
-    return sketches.heavy_members(Layers(spark, root).digital)
+    return sketches.heavy_members(Layers(spark, root).visits)
 
 
 def digital_sessions(spark, root, gap_minutes: int = 30):
-    return journeys.digital_sessions(Layers(spark, root).digital, gap_minutes)
+    return journeys.digital_sessions(Layers(spark, root).visits, gap_minutes)
 
 
 def repeated_failures(spark, root, hours: int = 24):
@@ -461,7 +466,7 @@ def plan_change_confusion(spark, root):
 
 
 def feedback_themes(spark, root):
-    return insights.feedback_themes(Layers(spark, root).surveys)
+    return insights.feedback_themes(silver.clean_surveys(Layers(spark, root).raw["surveys"], None))
 
 
 def insight_scout(spark, root):

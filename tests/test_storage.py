@@ -241,6 +241,9 @@ def test_keyed_hourly_alerts_move_resent_calls(spark, scratch_dir):
         job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
     got = sorted((r.window_start, r.total_calls, r.negative_calls, r.status) for r in job.read(spark).collect())
     assert got == [(dt.datetime(2024, 1, 1, 9), 1, 1, "ALERT"), (dt.datetime(2024, 1, 1, 10), 1, 1, "ALERT")]
+    # Other readers find the windows with their share and status in the table itself.
+    stored = spark.read.parquet(job.table).where("total_calls > 0").select("window_start", "negative_pct", "status")
+    assert sorted(map(tuple, stored.collect())) == [(dt.datetime(2024, 1, 1, h), 100.0, "ALERT") for h in (9, 10)]
 
 
 def test_keyed_kpis_count_a_repeated_batch_once(spark, scratch_dir):
@@ -257,8 +260,8 @@ def test_keyed_kpis_count_a_repeated_batch_once(spark, scratch_dir):
 
 def test_keyed_kpis_fail_on_unreadable_counts(spark, scratch_dir):
     from memberlens.streaming.keyed import DailyCallKpiStream
-    os.makedirs(f"{scratch_dir}/daily/epoch=0")
-    with open(f"{scratch_dir}/daily/epoch=0/part-0.parquet", "w") as broken:
+    os.makedirs(f"{scratch_dir}/daily/table/day=2024-01-01")
+    with open(f"{scratch_dir}/daily/table/day=2024-01-01/part-0.parquet", "w") as broken:
         broken.write("not a table")
     with pytest.raises(Exception, match="(?i)parquet"):
         DailyCallKpiStream(f"{scratch_dir}/daily").read(spark).collect()
@@ -280,6 +283,6 @@ def test_merge_counts_keys_not_rows(spark):
 
 def test_source_file_is_the_path_as_written(spark, scratch_dir):
     from memberlens.functions.columns import decimal_text, file_path
-    row = spark.createDataFrame([("/a%20b/100%25+x.csv", 12_000_000.5, 8.0)], "p string, big double, small double").select(
-        file_path("p"), decimal_text("big"), decimal_text("small")).first()
-    assert tuple(row) == ("/a b/100%+x.csv", "12000000.5", "8.0")
+    row = spark.createDataFrame([("/a%20b/100%25+x.csv", 12_000_000.5, 8.0, 0.0005, -1.25e-7, 0.0)], "p string, a double, b double, c double, d double, e double").select(
+        file_path("p"), *map(decimal_text, "abcde")).first()
+    assert tuple(row) == ("/a b/100%+x.csv", "12000000.5", "8.0", "0.0005", "-0.000000125", "0.0")
