@@ -225,3 +225,20 @@ ordered AS (
   FROM attempts WHERE id IS NOT NULL AND member_id IS NOT NULL AND task IS NOT NULL AND made IS NOT NULL)
 SELECT channel, id AS attempt_id, member_id, task, made AS failed_at, deadline
 FROM ordered WHERE failed AND deadline < clock AND (retry IS NULL OR retry > deadline)"""
+
+TIME_TO_CALL_CURVES_SQL = "WITH " + SILVER + """,
+watched AS (
+  SELECT interaction_type, is_failure, interaction_timestamp AS t, (SELECT max(call_timestamp) FROM calls_cur) AS ending,
+    (SELECT min(call_timestamp) FROM calls_cur c WHERE c.member_id = d.member_id AND call_timestamp > interaction_timestamp) AS call
+  FROM digital_clean d WHERE member_id IS NOT NULL AND interaction_type IS NOT NULL AND is_failure IS NOT NULL AND interaction_timestamp IS NOT NULL),
+waits AS (
+  SELECT interaction_type, is_failure, call IS NOT NULL AS called,
+    CAST(ceil(epoch_us(coalesce(call, ending) - t) / 3600000000.0) AS BIGINT) AS hour
+  FROM watched WHERE t < ending),
+hours AS (SELECT interaction_type, is_failure, hour, count(*) AS called FROM waits WHERE called GROUP BY ALL),
+risks AS (
+  SELECT *, (SELECT count(*) FROM waits w WHERE w.interaction_type = h.interaction_type AND w.is_failure = h.is_failure AND w.hour >= h.hour) AS at_risk
+  FROM hours h)
+SELECT interaction_type, is_failure, hour, at_risk, called,
+  product(1 - called / at_risk) OVER (PARTITION BY interaction_type, is_failure ORDER BY hour) AS not_called_share
+FROM risks"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.dedup import dedup_latest
-from memberlens.plans import briefing, causes, gold, history, insights, journeys, models, quality, reports, silver, sketches
+from memberlens.plans import briefing, causes, gold, history, insights, journeys, models, quality, reports, silver, sketches, steps, volumes
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -445,6 +445,25 @@ def calls_caused_by_failures(spark, root):
     return causes.calls_caused_by_failures(layers.digital, calls, layers.members)
 
 
+def topic_shifts(spark, root):
+    return volumes.topic_shifts(silver.current_rows(Layers(spark, root).raw["call_center"], "call_center"))
+
+
+def call_volume_forecast(spark, root, first: str = "2024-10-01"):
+    """Forecast from the calls that were loaded before the first day."""
+    rows = Layers(spark, root).raw["call_center"].where(F.col("ingestion_timestamp") < F.lit(first).cast("timestamp"))
+    return volumes.call_volume_forecast(silver.current_rows(rows, "call_center"), first)
+
+
+def journey_step_effects(spark, root):
+    return steps.journey_step_effects(Layers(spark, root).events)
+
+
+def time_to_call_curves(spark, root):
+    layers = Layers(spark, root)
+    return steps.time_to_call_curves(layers.visits, silver.current_rows(layers.raw["call_center"], "call_center"))
+
+
 def next_best_fixes(spark, root):
     layers = Layers(spark, root)
     return causes.next_best_fixes(layers.raw["call_center"], _calls_once(layers), layers.digital, layers.claims)
