@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from memberlens.plans.gold_sql import SILVER
-from memberlens.plans.silver_sql import (CALLS_CURRENT, CLAIMS_CURRENT, DIGITAL_CURRENT, ENROLLMENT_CURRENT,
-                                         PHARMACY_CURRENT, SURVEYS_CURRENT, current_cte)
+from memberlens.plans.silver_sql import (CALLS_CURRENT, CLAIMS_CURRENT, CLEAN_CALLS_LATEST_SQL, DETECT_REPEAT_CALLS_SQL,
+                                         DIGITAL_CURRENT, ENROLLMENT_CURRENT, PHARMACY_CURRENT, SURVEYS_CURRENT, current_cte)
 
 DISENROLLMENT_CURRENT = current_cte("disenrollment_cur", "disenrollment", "disenrollment_id", [
     "member_id", "request_date", "end_date", "reason", "status"])
@@ -242,3 +242,54 @@ risks AS (
 SELECT interaction_type, is_failure, hour, at_risk, called,
   product(1 - called / at_risk) OVER (PARTITION BY interaction_type, is_failure ORDER BY hour) AS not_called_share
 FROM risks"""
+
+SURVEY_TOUCHPOINTS_SQL = "WITH " + SILVER + "," + SURVEYS_CURRENT + """,
+contacts AS (
+  SELECT 'post_call' AS survey_type, member_id, call_date AS day, call_timestamp AS made, call_id AS id, call_topic AS touchpoint, sentiment_clean AS result FROM calls_enriched
+  UNION ALL SELECT 'post_digital', member_id, interaction_date, interaction_timestamp, interaction_id, interaction_type, outcome_clean FROM digital_clean),
+asked AS (SELECT row_number() OVER () AS survey, * FROM surveys_cur WHERE survey_type IN ('post_call', 'post_digital')),
+met AS (
+  SELECT a.*, touchpoint, result, row_number() OVER (PARTITION BY survey ORDER BY made DESC NULLS LAST, id DESC NULLS LAST) AS rn
+  FROM asked a LEFT JOIN contacts c ON a.survey_type = c.survey_type AND a.member_id = c.member_id AND c.day <= a.survey_date)
+SELECT survey_type, touchpoint, result, count(*) AS surveys,
+  100.0::DOUBLE * (count(*) FILTER (WHERE nps_score >= 9) - count(*) FILTER (WHERE nps_score <= 6)) / nullif(count(nps_score), 0) AS nps,
+  avg(csat_score) AS avg_csat, avg(effort_score) AS avg_effort
+FROM met WHERE rn = 1 GROUP BY survey_type, touchpoint, result"""
+
+FIX_ROLLOUT_IMPACT_SQL = "WITH " + SILVER + """,
+attempts AS (
+  SELECT interaction_type, plan_type = 'MAPD' AS fixed, interaction_date >= DATE '2024-07-01' AS later, coalesce(is_failure, false) AS failure,
+    EXISTS (SELECT 1 FROM calls_cur c WHERE c.member_id = d.member_id AND call_timestamp > interaction_timestamp
+      AND call_timestamp <= interaction_timestamp + INTERVAL 24 HOUR) AS call
+  FROM digital_clean d JOIN members_clean m ON d.member_id = m.member_id
+  WHERE plan_type IS NOT NULL AND interaction_type IS NOT NULL AND interaction_timestamp IS NOT NULL
+    AND interaction_date >= DATE '2024-07-01' - 90 AND interaction_date < DATE '2024-07-01' + 90),
+shares AS (
+  SELECT interaction_type, metric, count(*) FILTER (WHERE fixed AND later) AS attempts,
+    avg(CAST(met AS INT)) FILTER (WHERE fixed AND NOT later) AS fb, avg(CAST(met AS INT)) FILTER (WHERE fixed AND later) AS fa,
+    avg(CAST(met AS INT)) FILTER (WHERE NOT fixed AND NOT later) AS ob, avg(CAST(met AS INT)) FILTER (WHERE NOT fixed AND later) AS oa,
+    fb * (1 - fb) / count(*) FILTER (WHERE fixed AND NOT later) + fa * (1 - fa) / count(*) FILTER (WHERE fixed AND later)
+      + ob * (1 - ob) / count(*) FILTER (WHERE NOT fixed AND NOT later) + oa * (1 - oa) / count(*) FILTER (WHERE NOT fixed AND later) AS variance
+  FROM (SELECT interaction_type, fixed, later, 'failure' AS metric, failure AS met FROM attempts
+    UNION ALL SELECT interaction_type, fixed, later, 'call', call FROM attempts) GROUP BY interaction_type, metric)
+SELECT interaction_type, metric, attempts, 100 * fb AS fixed_before_pct, 100 * fa AS fixed_after_pct, 100 * ob AS other_before_pct, 100 * oa AS other_after_pct,
+  100 * ((fa - fb) - (oa - ob)) AS effect_pct, effect_pct - 196 * sqrt(variance) AS low_pct, effect_pct + 196 * sqrt(variance) AS high_pct,
+  -effect_pct / 100 * attempts AS avoided, CASE WHEN metric = 'call' THEN 12.5::DOUBLE * avoided END AS savings
+FROM shares"""
+
+CALL_HANDLING_EFFECTS_SQL = """WITH latest AS (__LATEST__), repeats AS (__REPEATS__),
+marked AS (
+  SELECT *, call_id IN (SELECT previous_call_id FROM repeats WHERE is_detected_repeat AND previous_call_id IS NOT NULL) AS again FROM latest),
+pairs AS (
+  SELECT call_topic, plan_type, tenure_bucket, is_digital_leakage, behaviour, outcome, b, o FROM marked,
+    LATERAL (VALUES ('transferred', transferred), ('unresolved', NOT resolved), ('long', handle_time_minutes > 20)) AS x(behaviour, b),
+    LATERAL (VALUES ('negative', sentiment_clean = 'negative'),
+      ('called_again', CASE WHEN call_id IS NOT NULL AND member_id IS NOT NULL AND call_topic IS NOT NULL THEN again END)) AS y(outcome, o)
+  WHERE b IS NOT NULL AND o IS NOT NULL),
+alike AS (
+  SELECT behaviour, outcome, count(*) FILTER (WHERE b) AS n1, count(*) FILTER (WHERE NOT b) AS n0,
+    count(*) FILTER (WHERE b AND o) AS a, count(*) FILTER (WHERE NOT b AND o) AS c
+  FROM pairs GROUP BY call_topic, plan_type, tenure_bucket, is_digital_leakage, behaviour, outcome)
+SELECT behaviour, outcome, sum(n1)::BIGINT AS calls_with, sum(n0)::BIGINT AS calls_without, 100 * sum(a) / nullif(sum(n1), 0) AS pct_with,
+  100 * sum(c) / nullif(sum(n0), 0) AS pct_without, sum(a * n0 / (n1 + n0)) / nullif(sum(c * n1 / (n1 + n0)), 0) AS adjusted_ratio
+FROM alike GROUP BY behaviour, outcome""".replace("__LATEST__", CLEAN_CALLS_LATEST_SQL).replace("__REPEATS__", DETECT_REPEAT_CALLS_SQL)

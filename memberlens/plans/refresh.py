@@ -114,12 +114,19 @@ def _raw_part(silver_table: DataFrame, feed: str) -> DataFrame:
     return silver_table.select(*silver.raw_columns(feed))
 
 
+def missing_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows of ``batch`` that ``table`` has yet to get from the same files, each as often as it lacks them."""
+    files = batch.select("source_file").distinct()
+    return batch.exceptAll(table.select(*batch.columns).join(files, "source_file", "left_semi").select(*batch.columns))
+
+
 def daily_incremental_load(lake: Lakehouse, batch: Mapping[str, DataFrame], processed_at=None,
                            as_of=None, settings: Settings = DEFAULT) -> DataFrame:
     """Nightly run: append one batch to bronze, merge it into silver by key (batch wins),
     rebuild gold. Safe to rerun after a stop at any point.
 
-    * Bronze gains only batch files (``source_file``) it does not hold yet.
+    * Bronze gains only those rows of the batch files (``source_file``) that it does not hold yet,
+      so a file of which a stopped run wrote a part is completed.
     * Silver: the current rows of every feed are merged with the batch by key;
       derived columns are then recomputed on the merged current rows, so
       attributes that depend on other feeds (member checks, leakage links)
@@ -134,9 +141,7 @@ def daily_incremental_load(lake: Lakehouse, batch: Mapping[str, DataFrame], proc
     for feed in FEEDS:
         rows = batch[feed].select(*silver.raw_columns(feed))
         bronze_name = BRONZE_TABLES[feed]
-        present = lake.read("bronze", bronze_name).select("source_file").distinct()
-        fresh = rows.join(present, "source_file", "left_anti").select(*rows.columns)
-        lake.append(fresh, "bronze", bronze_name)
+        lake.append(missing_rows(rows, lake.read("bronze", bronze_name)), "bronze", bronze_name)
 
         current = _raw_part(lake.read("silver", SILVER_TABLES[feed]), feed)
         counts = history.merge_counts(current, rows, FEED_KEYS[feed]).first()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.dedup import dedup_latest
-from memberlens.plans import briefing, causes, gold, history, insights, journeys, models, quality, reports, silver, sketches, steps, volumes
+from memberlens.plans import briefing, causes, effects, gold, history, insights, journeys, models, quality, reports, silver, sketches, steps, volumes
 from memberlens.schemas import FACT_FEEDS
 from memberlens.settings import DEFAULT, Settings
 from memberlens.sources.feeds import read_feeds
@@ -464,6 +464,22 @@ def time_to_call_curves(spark, root):
     return steps.time_to_call_curves(layers.visits, silver.current_rows(layers.raw["call_center"], "call_center"))
 
 
+def survey_touchpoints(spark, root):
+    layers = Layers(spark, root)
+    return effects.survey_touchpoints(silver.clean_surveys(layers.raw["surveys"], None), _calls_once(layers), layers.visits)
+
+
+def call_handling_effects(spark, root):
+    layers = Layers(spark, root)
+    return effects.call_handling_effects(layers.calls_latest, silver.detect_repeat_calls(layers.raw["call_center"]))
+
+
+def fix_rollout_impact(spark, root, go_live: str = "2024-07-01", plan: str = "MAPD", days: int = 90):
+    layers = Layers(spark, root)
+    calls = silver.current_rows(layers.raw["call_center"], "call_center")
+    return effects.fix_rollout_impact(layers.visits, calls, layers.members, go_live, plan, days)
+
+
 def next_best_fixes(spark, root):
     layers = Layers(spark, root)
     return causes.next_best_fixes(layers.raw["call_center"], _calls_once(layers), layers.digital, layers.claims)

@@ -183,6 +183,18 @@ def test_replay_merge_resumes(spark, scratch_dir):
     assert final.exceptAll(expect).count() == 0 and expect.exceptAll(final).count() == 0
 
 
+def test_append_completes_what_a_stopped_run_wrote(spark, scratch_dir):
+    from memberlens.plans.refresh import missing_rows
+    lake = Lakehouse(spark, scratch_dir, prefix="t_half_")
+    # Made-up calls: one is in the batch three times, one is of an earlier load.
+    batch = _bronze_calls(spark, [{"call_id": k} for k in ("C1", "C1", "C1", "C2", None)], "2024-01-02 01:00:00")
+    lake.append(_bronze_calls(spark, [{"call_id": "C1"}], "2024-01-01 01:00:00"), "bronze", "calls")
+    lake.append(batch.limit(2), "bronze", "calls")  # the run stopped here
+    for _ in range(2):
+        lake.append(missing_rows(batch, lake.read("bronze", "calls")), "bronze", "calls")
+        assert sorted(str(r.call_id) for r in lake.read("bronze", "calls").collect()) == ["C1", "C1", "C1", "C1", "C2", "None"]
+
+
 def test_lenient_ints_and_inferred_read(spark, scratch_dir):
     from memberlens.sources.csv import read_csv_inferred
     members = write(f"{scratch_dir}/m2.csv", "member_id,age,gender\nM1,3.0,F\nM2,3.5,M\n")
