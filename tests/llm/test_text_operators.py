@@ -9,11 +9,13 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from memberlens.llm import codec, exact, language, lengths, mixing, revisits, simhash, substring, topk, toxicity
@@ -259,3 +261,75 @@ def test_revisits_take_the_latest_earlier_response(spark):
     found = {r.record_id: r for r in revisits.resolve_revisits(table.withColumn("captured_at", F.to_timestamp("at"))).collect()}
     assert {i: r.outcome for i, r in found.items()} == {3: "resolved", 4: "changed", 5: "no response", 6: "no response", 7: "changed"}
     assert found[3].refers_to == 1 and found[3].headers == {"etag": 'W/"1"', "x": "new", "content-length": "9"}
+
+
+def test_rare_languages_get_thresholds_of_their_own(spark):
+    """A made-up language with one in 50 labels, whose toxic word is milder than the other language's."""
+    pick, rows = random.Random(9), []
+    for i in range(6_000):
+        lang = "xx" if i % 50 == 0 else "en"
+        words = pick.choices([f"{lang}{c}" for c in "abcdefghij"], k=15)
+        bad = pick.random() < 0.3
+        rows.append((i, " ".join([*words, f"{lang}vile"] if bad else words), lang, int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), documents=400, steps=60)
+    assert len(model.thresholds) == 3 and len(set(model.thresholds[1:])) == 2
+    found = toxicity.score(docs.where("lang = 'xx'"), model).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in found) >= 0.95 * len(found)
+
+
+def test_filters_and_pooling_match_a_plain_loop():
+    model = toxicity.ToxicityModel(3)
+    texts = ["one two three four", "two", "", None, "four four one"]
+    logits, _ = model.logits(pa.array(texts))
+    hashed = toxicity._features(pa.array(texts))
+    for i, text in enumerate(texts):
+        words = hashed.index[hashed.bounds[i] : hashed.bounds[i + 1]]
+        assert len(words) == len((text or "").split())
+        vectors = [model.embedding[hashed.buckets[w]].mean(axis=0) for w in words] + [np.zeros(toxicity.SIZE)] * (len(toxicity.NO_WORDS))
+        pooled = []
+        for filters in model.filters:
+            starts = range(len(vectors) - len(filters) + 1)
+            pooled += [max(sum(vectors[at + k] @ filters[k][:, f] for k in range(len(filters))) for at in starts) for f in range(toxicity.FILTERS)]
+        assert np.isclose(logits[i], np.maximum(pooled, 0) @ model.output + model.bias, atol=1e-5)
+
+
+def test_fingerprints_match_counting_bit_by_bit():
+    pick = random.Random(1)
+    for n in (0, 1, 3, 4, 5, 40, 900):
+        words = [pick.choice("abcdefg") * pick.randint(1, 3) for _ in range(n)]
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, n - 3))] if n else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint("  \t".join(words).encode(), 4) == expected
+
+
+def test_mix_matches_a_queue_that_serves_one_document_at_a_time(spark):
+    """Sources take turns by the virtual time at which their next document would finish."""
+    pick = random.Random(12)
+    rows = [(i, "w " * pick.randint(0, 9), pick.choice(["a", "a", "a", "b", "c", None])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(F.lit(42), "doc_id"), 11).alias("place"), F.xxhash64(F.col("source").isNull(), "source").alias("queue"))
+    places = {r.doc_id: (r.place, r.queue) for r in order.collect()}
+    found = {r.doc_id: r for r in mixing.mix(docs).collect()}
+    sizes = {i: text.count("w") for i, text, _ in rows}
+    budget, queues = sum(sizes.values()), {}
+    for i, _, source in rows:
+        if sizes[i]:
+            queues.setdefault(source, []).append(i)
+    for own in queues.values():
+        own.sort(key=lambda i: (places[i][0], i))
+    sent, served, spent, taken = dict.fromkeys(queues, 0), dict.fromkeys(queues, 0), 0, Counter()
+
+    def finish(source):
+        i = queues[source][served[source] % len(queues[source])]
+        return (sent[source] + sizes[i]) / found[i].target, places[i][1]
+
+    while spent < budget:
+        source = min((s for s in queues if served[s] < 3 * len(queues[s])), key=finish)
+        i = queues[source][served[source] % len(queues[source])]
+        served[source] += 1
+        sent[source] += sizes[i]
+        spent += sizes[i]
+        taken[i] += 1
+    assert all(found[i].taken == taken[i] * sizes[i] for i in sizes)
