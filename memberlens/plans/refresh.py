@@ -162,36 +162,3 @@ def upsert_table(lake: Lakehouse, layer: str, table: str, batch: DataFrame, key:
     current = lake.read(layer, table)
     lake.replace(history.upsert(current, batch.select(*current.columns), key), layer, table)
     return lake.read(layer, table)
-
-
-def replay_merge(lake: Lakehouse, rows: DataFrame, key: str, layer: str, table: str,
-                 loads_at_once: int = 64) -> DataFrame:
-    """Merge every load batch of ``rows`` into a keyed table in load order, and resume after the
-    last merged one. One row per batch: its rows, keys inserted and updated, keys afterwards.
-
-    The table keeps the row that each load has for a key, and :func:`replayed_rows` reads the
-    newest. A merge so adds a load's rows and rewrites none. One job writes the loads of
-    a wave to a partition of its own, then records the last of them. A run that stops
-    between the two writes that partition again. Only load times reach the driver, and rows
-    without one take no part.
-    """
-    order, progress = "ingestion_timestamp", f"{table}_progress"
-    pending = rows.select(order).dropna().distinct()
-    if lake.exists(layer, progress):
-        merged_until = lake.read(layer, progress).agg(F.max("merged_until")).first()[0]
-        pending = pending.where(F.col(order) > F.lit(merged_until))
-    loads = [r[0] for r in pending.orderBy(order).collect()]
-    for start in range(0, len(loads), loads_at_once):
-        wave = loads[start:start + loads_at_once]
-        batch = dedup_latest(rows.where(F.col(order).between(F.lit(wave[0]), F.lit(wave[-1]))), [key, order])
-        (batch.withColumn("wave", F.unix_micros(F.lit(wave[0]).cast("timestamp"))).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("wave").parquet(lake.folder(layer, table)))
-        lake.append(lake.spark.createDataFrame([(wave[-1],)], "merged_until timestamp"), layer, progress)
-    sizes = rows.groupBy(order).agg(F.count(F.lit(1)).alias("batch_rows"))
-    merges = history.replay_stats(lake.spark.read.parquet(lake.folder(layer, table)), key).drop("batch_rows")
-    return merges.join(sizes, order).select(order, "batch_rows", "inserted", "updated", "table_rows")
-
-
-def replayed_rows(lake: Lakehouse, key: str, layer: str, table: str) -> DataFrame:
-    """The current rows of a table that :func:`replay_merge` fills."""
-    return dedup_latest(lake.spark.read.parquet(lake.folder(layer, table)).drop("wave"), key)

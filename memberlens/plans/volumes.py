@@ -7,12 +7,17 @@ calendar, so a topic's series stays small however many calls there are, and topi
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Workers fit the series and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Shortest run of steady volume, and what a further run costs.
 LEAST_DAYS, PENALTY = 7, 3.0
 WEEK, YEAR = 7, 364

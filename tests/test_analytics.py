@@ -143,20 +143,6 @@ def test_upsert_law_and_idempotence(spark):
     assert changes == {"C1": "update", None: "update", "C3": "insert"}
 
 
-def test_replay_stats_match_sequential_replay(spark, sf001):
-    calls = spark.read.parquet(f"{sf001}/call_center.parquet")
-    got = {r.ingestion_timestamp: (r.batch_rows, r.inserted, r.updated, r.table_rows)
-           for r in history.replay_stats(calls, "call_id").collect()}
-    pdf = calls.select("call_id", "ingestion_timestamp").toPandas()
-    seen, want = set(), {}
-    for ts, grp in sorted(pdf.groupby("ingestion_timestamp"), key=lambda g: g[0]):
-        keys = set(grp.call_id.where(grp.call_id.notna(), None))
-        new = {k for k in keys if k not in seen}
-        seen |= keys
-        want[ts.to_pydatetime()] = (len(grp), len(new), len(keys) - len(new), len(seen))
-    assert got == want
-
-
 def test_scd2_versions(spark):
     # Made-up member snapshots.
     t = [dt.datetime(2024, m, 1) for m in (1, 2, 3, 4)]

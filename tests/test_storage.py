@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.schemas import FEED_SCHEMAS
@@ -153,33 +155,46 @@ def test_quarantine_splits_rows(spark, scratch_dir):
     assert [(r.call_id, r.reasons) for r in held] == [("C2", ["unknown_member", "bad_sentiment"])]
 
 
-def test_replay_merge_resumes(spark, scratch_dir):
+def _replayed_by_hand(rows):
+    """(load, rows, inserted, updated, keys afterwards) from a plain loop over the loads."""
+    loads, table, found = {}, set(), []
+    for r in rows.where("ingestion_timestamp IS NOT NULL").select("ingestion_timestamp", "call_id").collect():
+        loads.setdefault(r.ingestion_timestamp, []).append(r.call_id)
+    for at in sorted(loads):
+        keys = set(loads[at])
+        new = len(keys - table)
+        table |= keys
+        found.append((at, len(loads[at]), new, len(keys) - new, len(table)))
+    return found
+
+
+@pytest.mark.parametrize("source", ["made up", "sf0.01", "odd"])
+def test_replay_merges_in_load_order_and_resumes(spark, data_dir, scratch_dir, source):
     from memberlens.operators.dedup import dedup_latest
-    from memberlens.plans import history, refresh
+    from memberlens.plans import replay
 
     class Stops(Lakehouse):
-        """Stops after the second wave is written and before it is recorded."""
-
-        def append(self, *args):
-            if self.exists("silver", "calls_progress"):
-                raise InterruptedError
-            super().append(*args)
-
-    lake = Lakehouse(spark, scratch_dir, prefix="t_replay_")
-    # Made-up calls over five loads, with re-sent and NULL keys.
-    loads = [f"2024-01-0{d} 01:00:00" for d in range(1, 6)]
-    rows = None
-    for i, at in enumerate(loads):
-        part = _bronze_calls(spark, [{"call_id": k, "member_id": f"M{i}"} for k in (["C1", "C2", None][: i % 3 + 1]
-                                                                                      + [f"N{i}"])], at)
-        rows = part if rows is None else rows.unionByName(part)
+        """Stops before the table switches to what a run wrote."""
+
+        def _register(self, *args):
+            raise InterruptedError
+
+    prefix = f"t_replay{len(source)}_"
+    lake = Lakehouse(spark, scratch_dir, prefix=prefix)
+    if source == "made up":  # five loads, with keys sent again and NULL keys
+        rows = reduce(DataFrame.unionByName, [
+            _bronze_calls(spark, [{"call_id": k, "member_id": f"M{i}"} for k in [*["C1", "C2", None][: i % 3 + 1], f"N{i}"]], f"2024-01-0{i + 1} 01:00:00")
+            for i in range(5)])
+    else:
+        rows = spark.read.parquet(f"{data_dir}/{source}/call_center.parquet")
+    want = _replayed_by_hand(rows)
+    first = replay.replay_merge(lake, rows, "call_id", "silver", "calls", loads=2, part_rows=100)
+    assert sorted(map(tuple, first.collect())) == want[:2]
     with pytest.raises(InterruptedError):
-        refresh.replay_merge(Stops(spark, scratch_dir, prefix="t_replay_"), rows, "call_id", "silver", "calls", 2)
-    done = refresh.replay_merge(lake, rows, "call_id", "silver", "calls", 1)
-    want = history.replay_stats(rows, "call_id")
-    assert sorted(done.collect()) == sorted(want.collect())
-    final = refresh.replayed_rows(lake, "call_id", "silver", "calls")
-    expect = dedup_latest(rows, "call_id")
+        replay.replay_merge(Stops(spark, scratch_dir, prefix=prefix), rows, "call_id", "silver", "calls")
+    for _ in range(2):  # the second run finds nothing left to merge
+        assert sorted(map(tuple, replay.replay_merge(lake, rows, "call_id", "silver", "calls", part_rows=5_000).collect())) == want
+    final, expect = replay.replayed_rows(lake, "silver", "calls"), dedup_latest(rows, "call_id")
     assert final.exceptAll(expect).count() == 0 and expect.exceptAll(final).count() == 0
 
 
