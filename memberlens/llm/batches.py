@@ -20,10 +20,10 @@ def named(column: str) -> Column:
     return F.col(f"`{column.replace('`', '``')}`")
 
 
-def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about PART_BYTES, so that what is computed from one stays small."""
+def in_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that what is computed from one stays small."""
     for batch in batches:
-        rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 

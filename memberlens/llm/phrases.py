@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.batches import in_parts, named, written
+from memberlens.llm.batches import PART_BYTES, in_parts, named, written
 from memberlens.llm.pieces import gather, text_buffer
 from memberlens.llm.tries import PairTrie
 
@@ -47,7 +47,7 @@ PART = "lang string, words array<string>, counts array<int>, places binary"
 def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each part of a batch and each of its languages: the distinct words, their counts, and the text
     as places in this list from 1 on, with a 0 before each piece."""
-    for batch in in_parts(batches):
+    for batch in in_parts(batches, PART_BYTES // 2):
         data, at = text_buffer(batch["text"])
         kind = KIND[data]
         inside = kind == 0
