@@ -10,6 +10,7 @@ so no plan runs twice just to be counted.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -33,29 +34,30 @@ def _write_counted(lake: Lakehouse, df: DataFrame, layer: str, table: str) -> in
     return int(seen.get["n"])
 
 
+def _write_all(lake: Lakehouse, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Write tables that don't need each other side by side: while one's files are being listed or moved into place,
+    the cluster works on the others."""
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        written = {name: pool.submit(_write_counted, lake, df, layer, name) for name, df in tables.items()}
+    return {name: rows.result() for name, rows in written.items()}
+
+
 def build_silver(lake: Lakehouse, bronze: Mapping[str, DataFrame], processed_at=None,
                  settings: Settings = DEFAULT) -> dict[str, int]:
     """Write the seven silver tables from bronze DataFrames; returns rows per table.
 
     Members first, then digital interactions, then calls (which link to the
-    written digital table), then the remaining facts.
+    written digital table) and the remaining facts.
     """
-    counts = {}
     t = SILVER_TABLES
-    counts[t["members"]] = _write_counted(lake, silver.clean_members(bronze["members"], processed_at, settings),
-                                          "silver", t["members"])
+    counts = _write_all(lake, "silver", {t["members"]: silver.clean_members(bronze["members"], processed_at, settings)})
     members = lake.read("silver", t["members"])
-    counts[t["digital_interactions"]] = _write_counted(
-        lake, silver.clean_digital(bronze["digital_interactions"], members, processed_at), "silver",
-        t["digital_interactions"])
+    counts |= _write_all(lake, "silver", {
+        t["digital_interactions"]: silver.clean_digital(bronze["digital_interactions"], members, processed_at)})
     digital = lake.read("silver", t["digital_interactions"])
-    counts[t["call_center"]] = _write_counted(
-        lake, silver.clean_calls(bronze["call_center"], members, digital, "all", processed_at, settings),
-        "silver", t["call_center"])
-    for feed, fn in (("claims", silver.clean_claims), ("surveys", silver.clean_surveys),
-                     ("pharmacy", silver.clean_pharmacy), ("enrollment", silver.clean_enrollment)):
-        counts[t[feed]] = _write_counted(lake, fn(bronze[feed], members, processed_at), "silver", t[feed])
-    return counts
+    facts = {"claims": silver.clean_claims, "surveys": silver.clean_surveys, "pharmacy": silver.clean_pharmacy, "enrollment": silver.clean_enrollment}
+    calls = silver.clean_calls(bronze["call_center"], members, digital, "all", processed_at, settings)
+    return counts | _write_all(lake, "silver", {t["call_center"]: calls} | {t[feed]: clean(bronze[feed], members, processed_at) for feed, clean in facts.items()})
 
 
 def silver_refresh(lake: Lakehouse, processed_at=None, settings: Settings = DEFAULT) -> DataFrame:
@@ -79,7 +81,7 @@ def build_gold(lake: Lakehouse, settings: Settings = DEFAULT) -> dict[str, int]:
         "member_journey_timeline": gold.member_journey_timeline(
             s["members"], digital, calls, s["surveys"], s["claims"], s["pharmacy"]),
     }
-    return {name: _write_counted(lake, df, "gold", name) for name, df in built.items()}
+    return _write_all(lake, "gold", built)
 
 
 def gold_refresh(lake: Lakehouse, as_of=None, settings: Settings = DEFAULT) -> DataFrame:

@@ -8,7 +8,8 @@ from memberlens.schemas import FEEDS
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC clock and adaptive execution.
+    """Pin the settings every job relies on: UTC clock, adaptive execution, and a few tasks that list
+    many folders each (by default a partitioned table takes one task for each folder).
 
     Feed times are UTC; hour, weekday and date parts are taken in the session
     zone, so it must be UTC for the parts to be right.
@@ -16,6 +17,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(4 * spark.sparkContext.defaultParallelism))
     return spark
 
 
