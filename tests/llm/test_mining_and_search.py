@@ -12,7 +12,10 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.llm import content, lexical, phrases
 from memberlens.llm.tries import PairTrie
@@ -169,3 +172,19 @@ def test_text_of_odd_pages(spark, model):
 def test_no_labelled_page(spark):
     nothing = content.fit(spark.createDataFrame([("<p>a</p>",)], "html string"))
     assert nothing.extract("<ul><li><a>x</a></li></ul><p>one two three four five six seven eight</p>").endswith("seven eight")
+
+
+def test_stored_texts_reach_tasks_in_small_parts(spark, scratch_dir):
+    from memberlens.llm.batches import small_batches, written
+    rows = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    stored = written(rows, 4)
+    groups = [pq.read_metadata(path.removeprefix("file:")) for path in stored.inputFiles()]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 4
+    with small_batches(spark, 1_000_000):
+        found = [r.n for r in stored.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 40 and max(found) <= 12
