@@ -155,3 +155,31 @@ def count_near(
     near = Window.partitionBy("_key", "_block").orderBy("_at").rangeBetween(*((1, reach) if after else (-reach, -1)))
     counted = mixed.select("_row", *[F.count(f"_n_{i}").over(near).alias(name) for i, name in enumerate(counts)])
     return counted.where("_row IS NOT NULL").select("_row.*", *counts)
+
+
+def count_around(events: DataFrame, on: str, ts: str, asked: Column, counts: dict[str, tuple[Column, int, int]]) -> DataFrame:
+    """The ``events`` that are ``asked``, each with how many events of the same ``on`` lie around it. ``counts`` gives
+    for each new column the condition on the events it counts, and how many seconds it looks back and ahead of a row;
+    events at the row's own instant are left out.
+
+    All counts share one shuffle. Time is cut into blocks as long as the longest look. Each event goes to its own
+    block, and to another one only if rows there can see it.
+    """
+    width = max(max(back, ahead) for _, back, ahead in counts.values())
+
+    def moved(seconds: int) -> Column:
+        return F.col(ts) + F.make_dt_interval(secs=F.lit(seconds))
+
+    # The first and the last moment at which a row sees the event.
+    first = F.least(F.col(ts), F.col(ts), *[F.when(c, moved(-ahead)) for c, _, ahead in counts.values() if ahead])
+    last = F.greatest(F.col(ts), F.col(ts), *[F.when(c, moved(back)) for c, back, _ in counts.values() if back])
+    flags = {f"_n_{i}": F.when(c & F.col(ts).isNotNull(), 1) for i, (c, _, _) in enumerate(counts.values())}
+    placed = events.withColumns({"_at": F.unix_micros(ts), "_asked": asked, **flags}).select(
+        "*", F.explode_outer(F.sequence(time_bin(first, width), time_bin(last, width))).alias("_block"))
+    near = Window.partitionBy(on, "_block").orderBy("_at")
+    found = []
+    for i, (name, (_, back, ahead)) in enumerate(counts.items()):
+        sides = [(-back * 1_000_000, -1)] * bool(back) + [(1, ahead * 1_000_000)] * bool(ahead)
+        found.append(sum((F.count(f"_n_{i}").over(near.rangeBetween(*side)) for side in sides), F.lit(0)).cast("long").alias(name))
+    own = F.col("_asked") & F.col("_block").eqNullSafe(time_bin(ts, width))
+    return placed.select(*events.columns, own.alias("_own"), *found).where("_own").drop("_own")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import rules as R
 from memberlens.functions.columns import bucketize
-from memberlens.operators.intervals import count_near
+from memberlens.operators.intervals import count_around
+from memberlens.sources.stored import written
 
 DAY = 86_400
 
@@ -55,13 +56,17 @@ def call_propensity_features(digital: DataFrame, members: DataFrame, calls: Data
     label (the member called within ``window_hours`` after it)."""
     attrs = members.where(F.col("member_id").isNotNull()).select(
         "member_id", "plan_type", "segment", "tenure_bucket", "age_group")
-    feats = digital.where(F.col("interaction_id").isNotNull()).join(attrs, "member_id", "inner")
-    calls = calls.select("member_id", "call_timestamp")
-    at = ("member_id", "interaction_timestamp")
-    feats = count_near(feats, calls, *at, "call_timestamp", window_hours * 3600, {"calls_after": F.lit(True)}, after=True)
-    feats = count_near(feats, calls, *at, "call_timestamp", 30 * DAY, {"calls_prior_30d": F.lit(True)})
-    feats = count_near(feats, digital, *at, "interaction_timestamp", DAY, {
-        "failures_prior_24h": F.col("is_failure"), "interactions_prior_24h": F.lit(True)})
+    at = "interaction_timestamp"
+    seen = digital.join(attrs, "member_id", "inner").select(
+        "member_id", at, "interaction_id", *CALL_CATEGORICAL[:-1], "is_failure", "session_duration_seconds", F.lit(False).alias("is_call"))
+    made = calls.where("member_id IS NOT NULL AND call_timestamp IS NOT NULL").select(
+        "member_id", F.col("call_timestamp").alias(at), F.lit(True).alias("is_call"))
+    is_call = F.col("is_call")
+    feats = count_around(seen.unionByName(made, allowMissingColumns=True), "member_id", at, F.col("interaction_id").isNotNull(), {
+        "calls_after": (is_call, 0, window_hours * 3600),
+        "calls_prior_30d": (is_call, 30 * DAY, 0),
+        "failures_prior_24h": (~is_call & F.col("is_failure"), DAY, 0),
+        "interactions_prior_24h": (~is_call, DAY, 0)})
     hour = F.hour("interaction_timestamp")
     return feats.select(
         "interaction_id", "interaction_timestamp",
@@ -81,12 +86,13 @@ def call_propensity(digital: DataFrame, members: DataFrame, calls: DataFrame, tr
     Trained on interactions before ``train_before``; scores those dated from
     ``score_from`` to ``score_to`` (inclusive).
     """
-    feats = call_propensity_features(digital, members, calls)
     day = F.to_date("interaction_timestamp")
-    train = feats.where(day < F.lit(train_before).cast("date"))
-    score = feats.where((day >= F.lit(score_from).cast("date")) & (day <= F.lit(score_to).cast("date")))
-    model = _fit(_pipeline(CALL_CATEGORICAL, CALL_NUMERIC), train)
-    scored = model.transform(score)
+    taught = day < F.lit(train_before).cast("date")
+    asked = (day >= F.lit(score_from).cast("date")) & (day <= F.lit(score_to).cast("date"))
+    # Stored, so that neither the solver's passes nor the scoring count again.
+    feats = written(call_propensity_features(digital, members, calls).where(taught | asked))
+    model = _pipeline(CALL_CATEGORICAL, CALL_NUMERIC).fit(feats.where(taught))
+    scored = model.transform(feats.where(asked))
     return scored.select("interaction_id", vector_to_array("probability")[1].alias("call_probability"))
 
 

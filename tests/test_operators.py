@@ -10,7 +10,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from memberlens.operators.intervals import count_near, interval_join, latest_match
+from memberlens.operators.intervals import count_around, count_near, interval_join, latest_match
 from memberlens.operators.sequence import sequence_rows
 
 BASE = dt.datetime(2024, 1, 1)
@@ -89,6 +89,24 @@ def test_count_near_matches_pairs(spark):
             assert got[r.cid] == (len(near), sum(o.kind == "p" for o in near))
 
 
+def test_counts_around_match_pairs_in_one_shuffle(spark):
+    later, earlier = _pairs(spark)
+    events = later.select("m", F.col("cts").alias("t"), "cid").unionByName(earlier.select("m", F.col("fts").alias("t"), "kind"), allowMissingColumns=True)
+    hour, is_later = 3600, F.col("cid").isNotNull()
+    counted = count_around(events.where("m IS NOT NULL"), "m", "t", is_later, {
+        "before": (~is_later, 48 * hour, 0), "after": (~is_later, 0, 6 * hour), "around": (F.col("kind") == "p", hour, 3 * hour), "own": (is_later, 6 * hour, 0)})
+    rows = events.where("m IS NOT NULL").collect()
+
+    def near(row, back, ahead, counts):
+        away = [(o.t - row.t).total_seconds() for o in rows if o.m == row.m and counts(o) and o.t is not None and row.t is not None]
+        return sum(-back * hour <= s < 0 or 0 < s <= ahead * hour for s in away)
+
+    want = sorted((r.cid, near(r, 48, 0, lambda o: o.cid is None), near(r, 0, 6, lambda o: o.cid is None), near(r, 1, 3, lambda o: o.kind == "p"),
+                   near(r, 6, 0, lambda o: o.cid is not None)) for r in rows if r.cid is not None)
+    assert sorted((r.cid, r.before, r.after, r.around, r.own) for r in counted.collect()) == want
+    assert counted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_banded_rank_matches_single_sort(spark):
     from memberlens.operators.ranking import banded_rank
     rows = [(i, float(i % 17) * (1 if i % 3 else -1) * 10 ** (i % 4) if i % 23 else None, f"g{i % 5}")
