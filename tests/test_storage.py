@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from functools import reduce
 
 import pytest
@@ -273,6 +274,22 @@ def test_keyed_hourly_alerts_move_resent_calls(spark, scratch_dir):
     assert sorted(map(tuple, stored.collect())) == [(dt.datetime(2024, 1, 1, h), 100.0, "ALERT") for h in (9, 10)]
 
 
+def test_keyed_kpis_take_many_calls_at_once(spark, scratch_dir):
+    from memberlens.streaming.keyed import DailyCallKpiStream
+    landing, ckpt, n = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", 200_000
+    job = DailyCallKpiStream(f"{scratch_dir}/counts")
+    # Made-up calls, all of them sent again for the next day.
+    call = _bronze_calls(spark, [{"member_id": "M1", "sentiment": "negative", "handle_time_minutes": 2.0}], "2024-01-05 01:00:00").drop("call_id")
+    started = time.monotonic()
+    for day in (1, 2):
+        rows = spark.range(n).select(F.concat(F.lit("C"), "id").alias("call_id")).crossJoin(call).withColumns({
+            "call_date": F.lit(dt.date(2024, 1, day)), "ingestion_timestamp": F.lit(dt.datetime(2024, 1, day + 2))})
+        rows.write.mode("append").parquet(landing)
+        job.start(S.read_feed_stream(spark, "call_center", landing), ckpt).awaitTermination()
+    assert [tuple(r) for r in job.read(spark).collect()] == [(dt.date(2024, 1, 2), n, n, 14.0 * n, 1)]
+    assert time.monotonic() - started < 60
+
+
 def test_keyed_kpis_count_a_repeated_batch_once(spark, scratch_dir):
     from memberlens.streaming.keyed import DELTA_SCHEMA, DailyCallKpiStream
     job = DailyCallKpiStream(f"{scratch_dir}/daily")
