@@ -290,6 +290,18 @@ def test_keyed_kpis_take_many_calls_at_once(spark, scratch_dir):
     assert time.monotonic() - started < 60
 
 
+def test_keyed_alerts_follow_a_repeated_batch_once(spark, scratch_dir):
+    from memberlens.streaming.keyed import CALL_ORDER, HourlyNegativeAlertStream
+    job = HourlyNegativeAlertStream(f"{scratch_dir}/alerts")
+    hours = [dt.datetime(2024, 1, 1, h) for h in (9, 10)]
+    # A made-up call, sent again an hour later; each batch runs twice, as after a stop.
+    for epoch, at in enumerate(hours):
+        sent = _bronze_calls(spark, [{"call_id": "C1", "call_timestamp": at, "sentiment": "negative"}], f"2024-01-0{epoch + 2} 01:00:00")
+        for _ in range(2):
+            job.follow(sent.select("call_id", F.struct(*CALL_ORDER).alias("version")), epoch)
+    assert [(r.window_start, r.total_calls, r.status) for r in job.read(spark).collect()] == [(hours[1], 1, "ALERT")]
+
+
 def test_keyed_kpis_count_a_repeated_batch_once(spark, scratch_dir):
     from memberlens.streaming.keyed import DELTA_SCHEMA, DailyCallKpiStream
     job = DailyCallKpiStream(f"{scratch_dir}/daily")
