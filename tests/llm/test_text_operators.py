@@ -228,6 +228,16 @@ def test_lengths_match_the_tokenizer(spark, odd_docs):
     assert lengths.length_table(counted.limit(0)).count() == 0
 
 
+def test_toxicity_thresholds_count_all_untaught_documents(spark):
+    # Made-up texts and labels; few of them train the network.
+    rows = [(i, f"word{i % 7} {'rotten' if i % 5 == 0 else 'fine'}", float(i % 5 == 0)) for i in range(1_000)]
+    docs = spark.createDataFrame(rows, "id long, text string, toxic double")
+    classes = docs.groupBy("toxic").agg(F.count("*").alias("both"))
+    found = toxicity._untaught(toxicity.ToxicityModel(1), docs.select("id", "text"), docs.select("id", "toxic"), classes, 40).toPandas()
+    assert found["clean"].sum() + found["toxic"].sum() >= 1_000 - 2 * 40
+    assert abs(found["hits"].sum() - 200) < 20 and abs(found["all"].sum() - 1_000) < 30
+
+
 def test_toxicity_of_held_out_and_odd_texts(spark, odd_docs):
     pick = random.Random(6)
     clean = [f"word{i}" for i in range(60)]
