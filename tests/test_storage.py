@@ -290,6 +290,16 @@ def test_keyed_kpis_take_many_calls_at_once(spark, scratch_dir):
     assert time.monotonic() - started < 60
 
 
+def test_keyed_tables_keep_few_folders(spark, scratch_dir):
+    from memberlens.streaming.keyed import CALL_ORDER, HourlyNegativeAlertStream
+    job, days = HourlyNegativeAlertStream(f"{scratch_dir}/alerts"), [dt.datetime(2024, 1, 15, 9) + dt.timedelta(n) for n in range(40)]
+    # Made-up calls, one a day over two months.
+    calls = _bronze_calls(spark, [{"call_id": f"C{at:%j}", "call_timestamp": at, "sentiment": "negative"} for at in days], "2024-03-01 01:00:00")
+    job.follow(calls.select("call_id", F.struct(*CALL_ORDER).alias("version")), 0)
+    assert sorted(r.window_start for r in job.read(spark).collect()) == days
+    assert len([name for name in os.listdir(job.table) if "=" in name]) == 2
+
+
 def test_keyed_alerts_follow_a_repeated_batch_once(spark, scratch_dir):
     from memberlens.streaming.keyed import CALL_ORDER, HourlyNegativeAlertStream
     job = HourlyNegativeAlertStream(f"{scratch_dir}/alerts")
