@@ -9,7 +9,10 @@ traffic then dominates the stage. Here the work is split by (key, time slot):
    is the slot's summary (row count and last values); a window over these
    summaries (a few hundred rows per key at most) turns counts into offsets
    and fetches the previous slot's last row;
-3. the summary joins back on (key, slot).
+3. the summary joins back on (key, slot). Both are never NULL here (keys are wrapped in
+   a struct), so this is a plain equality and the rows stay in the partitions of step 1.
+   Attributes of a key (``attributes``) come along with the summary, which has fewer and
+   narrower rows than the events.
 
 The result equals the single-window answer: the order is time first, so
 slots are contiguous ranges of the order, and NULL times (ordered first)
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 from memberlens.functions.columns import time_bin
 
 DAY = 86_400
+#: A slot for keys with few rows a day: their summaries are then much fewer than the rows.
+QUARTER = 91 * DAY
 
 
 def sequence_rows(
@@ -39,6 +44,7 @@ def sequence_rows(
     carry: Sequence[str] = (),
     carry_prefix: str = "last_",
     slot_seconds: int = DAY,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``seq_col`` (1, 2, ... per ``keys`` ordered by ``ts`` then ``tiebreak``,
     NULLs first); for each column in ``prev``, ``prev_prefix + column`` holding
@@ -47,14 +53,21 @@ def sequence_rows(
     at or before the row.
 
     NULL key values form a group of their own.
+
+    ``attributes`` has one row per key, with the ``keys`` and new columns. The rows get these
+    columns, and rows whose key it lacks (or is NULL) are left out.
     """
     keys = list(keys)
-    order_cols = [ts, *tiebreak]
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    slotted = df.withColumn("_slot", time_bin(F.col(ts), slot_seconds))
+    groups = [f"_key_{k}" for k in keys]
+    wrapped = [F.struct(F.col(k)).alias(g) for k, g in zip(keys, groups)]
+    used = {ts, *tiebreak, *prev, *carry}
+    order = [F.col(c).asc_nulls_first() for c in (ts, *tiebreak)]
+    # Rows without a time lie in the first slot, before all times.
+    slot = F.coalesce(time_bin(F.col(ts), slot_seconds), F.lit(-(1 << 63)))
+    slotted = df.select(*[c for c in df.columns if c not in keys or c in used], *wrapped, slot.alias("_slot"))
 
-    w_local = Window.partitionBy(*keys, "_slot").orderBy(*order)
-    whole = Window.partitionBy(*keys, "_slot")
+    w_local = Window.partitionBy(*groups, "_slot").orderBy(*order)
+    whole = Window.partitionBy(*groups, "_slot")
     local = slotted.withColumn("_lseq", F.row_number().over(w_local)).withColumn("_lcnt", F.count(F.lit(1)).over(whole))
     for c in prev:
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w_local))
@@ -65,41 +78,29 @@ def sequence_rows(
     # The last row of each (key, slot) already holds the slot's row count, its values
     # and its carried values: the summary needs no aggregation pass of its own.
     summary = local.where(F.col("_lseq") == F.col("_lcnt")).select(
-        *keys, "_slot", F.col("_lcnt").alias("_n"),
+        *groups, "_slot", F.col("_lcnt").alias("_n"),
         *([F.struct(*[F.col(c) for c in prev]).alias("_last")] if prev else []),
         *[F.col(f"_lcarry_{c}").alias(f"_slot_{c}") for c in carry],
     )
-    w_slots = Window.partitionBy(*keys).orderBy(F.col("_slot").asc_nulls_first())
-    summary = summary.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(w_slots.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
+    w_slots = Window.partitionBy(*groups).orderBy("_slot")
+    earlier = w_slots.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if prev:
         summary = summary.withColumn("_before", F.lag("_last").over(w_slots))
-    earlier = w_slots.rowsBetween(Window.unboundedPreceding, -1)
     for c in carry:
         summary = summary.withColumn(f"_cbefore_{c}", F.last(f"_slot_{c}", ignorenulls=True).over(earlier))
+    added = []
+    if attributes is not None:
+        added = [c for c in attributes.columns if c not in keys]
+        summary = summary.join(attributes.dropna(subset=keys).select(*wrapped, *added), groups)
     summary = summary.select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys],
-        F.col("_slot").alias("_s_slot"),
-        "_offset",
-        *(["_before"] if prev else []),
-        *[f"_cbefore_{c}" for c in carry],
-    )
+        *groups, "_slot", "_offset", *(["_before"] if prev else []), *[f"_cbefore_{c}" for c in carry], *added)
 
-    cond = [local[k].eqNullSafe(summary[f"_s_{k}"]) for k in keys] + [
-        local["_slot"].eqNullSafe(summary["_s_slot"])
-    ]
-    out = local.join(summary, cond, "inner")
-    out = out.withColumn(seq_col, (F.col("_offset") + F.col("_lseq")).cast("int"))
-    for c in prev:
-        out = out.withColumn(
-            f"{prev_prefix}{c}",
-            F.when(F.col("_lseq") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_lprev_{c}")),
-        )
-    for c in carry:
-        out = out.withColumn(f"{carry_prefix}{c}", F.coalesce(F.col(f"_lcarry_{c}"), F.col(f"_cbefore_{c}")))
-    drop = ["_slot", "_lseq", "_lcnt", "_offset", *[f"_s_{k}" for k in keys], "_s_slot"]
-    drop += [f"_lprev_{c}" for c in prev] + (["_before"] if prev else [])
-    drop += [f"_lcarry_{c}" for c in carry] + [f"_cbefore_{c}" for c in carry]
-    return out.drop(*drop)
+    out = local.join(summary, [*groups, "_slot"])
+    return out.select(
+        *[F.col(f"_key_{c}.{c}").alias(c) if c in keys else F.col(c) for c in df.columns],
+        *added,
+        (F.col("_offset") + F.col("_lseq")).cast("int").alias(seq_col),
+        *[F.when(F.col("_lseq") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_lprev_{c}")).alias(f"{prev_prefix}{c}") for c in prev],
+        *[F.coalesce(F.col(f"_lcarry_{c}"), F.col(f"_cbefore_{c}")).alias(f"{carry_prefix}{c}") for c in carry],
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.columns import count_if, decimal_text, exact_sum, midnight, pct, ratio, year_month
 from memberlens.operators.ranking import banded_rank, lookback, moving_average, rank_rows
-from memberlens.operators.sequence import sequence_rows
+from memberlens.operators.sequence import QUARTER, sequence_rows
 from memberlens.plans.silver import attach_members
 from memberlens.settings import DEFAULT, Settings
 
@@ -286,8 +286,9 @@ def unify_events(digital: DataFrame, calls: DataFrame, surveys: DataFrame, claim
     return out
 
 
-TIMELINE_COLUMNS = EVENT_COLUMNS + ["plan_type", "segment", "tenure_bucket", "age_group", "state",
-                                    "event_sequence", "time_since_last_event_hours", "event_date"]
+#: Member attributes that each event carries.
+MEMBER_COLUMNS = ["plan_type", "segment", "tenure_bucket", "age_group", "state"]
+TIMELINE_COLUMNS = EVENT_COLUMNS + MEMBER_COLUMNS + ["event_sequence", "time_since_last_event_hours", "event_date"]
 
 
 def known_events(members: DataFrame, digital: DataFrame, calls: DataFrame, surveys: DataFrame,
@@ -299,7 +300,7 @@ def known_events(members: DataFrame, digital: DataFrame, calls: DataFrame, surve
     ``event_type`` then prunes the feeds it excludes from the plan.
     """
     events = unify_events(digital, calls, surveys, claims, pharmacy)
-    known = attach_members(events, members, ["plan_type", "segment", "tenure_bucket", "age_group", "state"], "inner")
+    known = attach_members(events, members, MEMBER_COLUMNS, "inner")
     return known.withColumn("event_date", F.to_date("event_timestamp"))
 
 
@@ -308,16 +309,18 @@ def member_journey_timeline(members: DataFrame, digital: DataFrame, calls: DataF
     """Each known member's events in one ordered sequence with the gap to the previous event.
 
     Order per member: time (NULL first), then event type, then the event's own
-    id. Numbering runs on :func:`sequence_rows`, split by (member, day), so a
-    member with a huge share of the traffic does not land in one task.
+    id. Numbering runs on :func:`sequence_rows`, split by (member, quarter), so a
+    member with a huge share of the traffic does not land in one task. It also adds the
+    members' attributes, so the events need no shuffle by member for them.
     """
-    known = known_events(members, digital, calls, surveys, claims, pharmacy)
-    seq = sequence_rows(known, ["member_id"], "event_timestamp", ["event_type", "_source_id"],
-                        seq_col="event_sequence", prev=["event_timestamp"])
+    events = unify_events(digital, calls, surveys, claims, pharmacy).where("member_id IS NOT NULL")
+    seq = sequence_rows(events, ["member_id"], "event_timestamp", ["event_type", "_source_id"],
+                        seq_col="event_sequence", prev=["event_timestamp"], slot_seconds=QUARTER,
+                        attributes=members.select("member_id", *MEMBER_COLUMNS))
     gap = (F.unix_seconds("event_timestamp") - F.unix_seconds("prev_event_timestamp")) / 3600.0
     return seq.select(
-        *EVENT_COLUMNS, "plan_type", "segment", "tenure_bucket", "age_group", "state", "event_sequence",
-        gap.alias("time_since_last_event_hours"), "event_date",
+        *EVENT_COLUMNS, *MEMBER_COLUMNS, "event_sequence",
+        gap.alias("time_since_last_event_hours"), F.to_date("event_timestamp").alias("event_date"),
     )
 
 

@@ -116,3 +116,17 @@ def test_banded_rank_matches_single_sort(spark):
     w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("g").asc_nulls_first(), F.col("id").asc_nulls_first())
     want = {r.id: r.rk for r in df.withColumn("rk", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_sequence_adds_attributes_without_a_second_shuffle(spark):
+    # Made-up events; M2 has no attributes, one event no member and one no time.
+    events = spark.createDataFrame([("M1", 2, "b"), ("M1", None, "a"), ("M1", 900, "c"), ("M2", 1, "d"), (None, 1, "e")], "k string, day int, id string").select(
+        "k", "id", F.timestamp_seconds(F.col("day") * 86_400).alias("at"))
+    attributes = spark.createDataFrame([("M1", "HMO"), (None, "PPO")], "k string, plan string")
+    out = sequence_rows(events, ["k"], "at", ["id"], prev=["id"], attributes=attributes)
+    assert sorted(map(tuple, out.select("id", "k", "plan", "seq", "prev_id").collect())) == [
+        ("a", "M1", "HMO", 1, None), ("b", "M1", "HMO", 2, "a"), ("c", "M1", "HMO", 3, "b")]
+    alone = sequence_rows(events, ["k"], "at", ["id"], prev=["id"])
+    assert sorted((r.id, r.seq) for r in alone.collect()) == [("a", 1), ("b", 2), ("c", 3), ("d", 1), ("e", 1)]
+    # Keys that the join had to change would need the rows dealt out anew.
+    assert "isnull" not in alone._jdf.queryExecution().optimizedPlan().toString()
