@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions import rules as R
 from memberlens.functions.columns import normalize_label
 from memberlens.operators.sequence import sequence_rows
+from memberlens.sources.stored import written
 
 
 def digital_sessions(digital: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -44,43 +45,38 @@ def digital_sessions(digital: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def journey_paths(timeline: DataFrame, min_support: float = 0.01, min_length: int = 2,
-                  max_length: int = 4) -> DataFrame:
+                  max_length: int = 4, block: int = 1000) -> DataFrame:
     """Runs of consecutive events (in event_sequence order) that many members share.
 
-    An event's token is ``event_type:event_subtype``. Every event is copied to
-    the runs it can belong to (as position k of the run starting k events
-    earlier), so each run is assembled by a group of at most ``max_length``
-    rows; runs then expand to their prefixes of each length. Support is the
-    number of distinct members with the path, kept when at least
-    ``min_support`` of the timeline's members have it.
+    An event's token is ``event_type:event_subtype``. A member's events are dealt out in blocks of
+    ``block``, each with the first events of the next, so every run lies whole in the block
+    where it starts. Support is the number of distinct members with the path, kept when at least
+    ``min_support`` of the timeline's members have it. Members of one block, nearly all, are
+    counted where their events lie; only the paths of busier ones are compared between tasks.
     """
     token = F.concat_ws(":", F.col("event_type"), F.coalesce(F.col("event_subtype"), F.lit("")))
-    events = timeline.select("member_id", "event_sequence", token.alias("token"))
-    placed = events.select(
-        "member_id", "token", "event_sequence",
-        F.explode(F.sequence(F.lit(0), F.lit(max_length - 1))).alias("k"),
-    ).withColumn("start", F.col("event_sequence") - F.col("k")).where(F.col("start") >= 1)
-    runs = placed.groupBy("member_id", "start").agg(
-        F.array_sort(F.collect_list(F.struct("k", "token"))).alias("run")
-    )
-    # Tokens of the run while positions are contiguous from 0.
-    ordered = F.filter(F.col("run"), lambda e, i: e["k"] == i)
-    runs = runs.select("member_id", F.transform(ordered, lambda e: e["token"]).alias("tokens"))
-    paths = runs.select(
-        "member_id",
-        F.explode(F.transform(
-            F.sequence(F.lit(min_length), F.least(F.size("tokens"), F.lit(max_length))),
-            lambda n: F.slice(F.col("tokens"), 1, n),
-        )).alias("steps"),
-    ).where(F.size("steps") >= min_length)
-    paths = paths.select("member_id", F.array_join("steps", " > ").alias("path"), F.size("steps").alias("length"))
-    members = timeline.agg(F.countDistinct("member_id").alias("_members"))
-    counted = paths.groupBy("path", "length").agg(
-        F.countDistinct("member_id").alias("support"), F.count(F.lit(1)).alias("occurrences")
-    )
-    return counted.crossJoin(F.broadcast(members)).where(
-        F.col("support") >= F.lit(min_support) * F.col("_members")
-    ).select("path", F.col("length").cast("int").alias("length"), "support", "occurrences")
+    own = F.floor((F.col("event_sequence") - 1) / block)
+    opens = (F.col("event_sequence") - 1) % block < max_length - 1
+    events = timeline.select("member_id", "event_sequence", token.alias("token"), F.explode(
+        F.when(opens & (own > 0), F.array(own, own - 1)).otherwise(F.array(own))).alias("block"))
+    in_order = Window.partitionBy("member_id", "block").orderBy("event_sequence")
+    following = [F.when(F.lead("event_sequence", k).over(in_order) == F.col("event_sequence") + k, F.lead("token", k).over(in_order))
+                 for k in range(1, max_length)]
+    last = F.max("event_sequence").over(Window.partitionBy("member_id", "block"))
+    runs = events.select("member_id", "block", "event_sequence", F.array_compact(F.array("token", *following)).alias("tokens"),
+                         ((F.col("block") > 0) | (last > block)).alias("busy")).where(own == F.col("block"))
+    # The empty path, which every member has, counts the members.
+    lengths = F.filter(F.sequence(F.lit(0), F.size("tokens")), lambda n: (n == 0) | (n >= min_length))
+    steps = runs.select("member_id", "block", "busy", F.explode(F.transform(lengths, lambda n: F.slice("tokens", 1, n))).alias("steps"))
+    path = ["path", "length"]
+    found = steps.groupBy("member_id", "block", "busy", F.array_join("steps", " > ").alias("path"), F.size("steps").alias("length")).agg(
+        F.count(F.lit(1)).alias("n"))
+    members = found.groupBy(*path, F.when(F.col("busy"), F.col("member_id")).alias("busy_member")).agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("n"))
+    counted = written(members.groupBy(*path).agg(
+        F.sum(F.when(F.col("busy_member").isNull(), F.col("members")).otherwise(1)).alias("support"), F.sum("n").alias("occurrences")))
+    everyone = counted.where("length = 0").select(F.col("support").alias("_members"))
+    return counted.where("length > 0").crossJoin(F.broadcast(everyone)).where(
+        F.col("support") >= F.lit(min_support) * F.col("_members")).select(*path, "support", "occurrences")
 
 
 def repeated_failures(interactions: DataFrame, hours: int = 24) -> DataFrame:

@@ -170,3 +170,16 @@ def test_scd2_versions_match_row_by_row(spark):
     table = table.select("member_id", "rank", "plan_type", "ingestion_timestamp")
     got = history.scd2_history(table, "member_id", ["plan_type"]).drop("is_current").collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_paths_across_blocks(spark):
+    from memberlens.plans.journeys import journey_paths
+    # Made-up timelines: M1 fills several blocks, M2 and M3 one, M4 has a single event.
+    steps = {"M1": "ababcabab", "M2": "abc", "M3": "cab", "M4": "a"}
+    rows = [(m, i, s, None) for m, events in steps.items() for i, s in enumerate(events, 1)]
+    timeline = spark.createDataFrame(rows, "member_id string, event_sequence int, event_type string, event_subtype string")
+    runs = [(m, events[i:i + n]) for m, events in steps.items() for n in (2, 3, 4) for i in range(len(events) - n + 1)]
+    expected = {(" > ".join(f"{s}:" for s in run), len(run), len({m for m, r in runs if r == run}), sum(r == run for _, r in runs)) for _, run in runs}
+    for share in (0.0, 0.5):
+        got = journey_paths(timeline, share, block=4).collect()
+        assert {tuple(r) for r in got} == {e for e in expected if e[2] >= share * 4} and len(got) == len({r.path for r in got})
