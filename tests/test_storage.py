@@ -352,3 +352,12 @@ def test_source_file_is_the_path_as_written(spark, scratch_dir):
     row = spark.createDataFrame([("/a%20b/100%25+x.csv", 12_000_000.5, 8.0, 0.0005, -1.25e-7, 0.0)], "p string, a double, b double, c double, d double, e double").select(
         file_path("p"), *map(decimal_text, "abcde")).first()
     assert tuple(row) == ("/a b/100%+x.csv", "12000000.5", "8.0", "0.0005", "-0.000000125", "0.0")
+
+
+def test_same_rows_counts_repeats(spark):
+    def rows(*values):
+        return spark.createDataFrame([(v, 1.5) for v in values], "v string, x double")
+
+    assert layout.same_rows(rows("a", None, "a", "b"), rows("b", "a", "a", None), 3)
+    assert not layout.same_rows(rows("a", "a", "b"), rows("a", "b", "b"), 3)
+    assert not layout.same_rows(rows("a"), rows("a", "a"), 3)
