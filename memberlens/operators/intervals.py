@@ -72,9 +72,10 @@ def interval_join(
     for k in keys:
         linkable = linkable & F.col(k).isNotNull()
     # A row that can never match (NULL key or time) gets no slot, so the equi-join cannot
-    # pair it, and its keys are replaced by a hash of the whole row, so a mass of NULL
-    # keys spreads over all partitions instead of landing in one task.
-    spread = F.xxhash64(*[F.col(c) for c in later.columns]).cast("string")
+    # pair it, and its keys are replaced by a hash of its keys, time and first column (its id), so
+    # a mass of NULL keys spreads over all partitions instead of landing in one task. A hash of
+    # the whole row would make Spark read and shuffle columns that nobody asks for.
+    spread = F.xxhash64(*[F.col(c) for c in dict.fromkeys([*keys, later_ts, later.columns[0]])]).cast("string")
     left = later.select(
         "*",
         F.when(linkable, time_bin(F.col(later_ts), width)).alias("_slot"),

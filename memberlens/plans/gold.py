@@ -314,7 +314,10 @@ def member_journey_timeline(members: DataFrame, digital: DataFrame, calls: DataF
     members' attributes, so the events need no shuffle by member for them.
     """
     events = unify_events(digital, calls, surveys, claims, pharmacy).where("member_id IS NOT NULL")
-    seq = sequence_rows(events, ["member_id"], "event_timestamp", ["event_type", "_source_id"],
+    # Naming every column here changes no order, as ids are unique. The numbering reads the events twice, and only if it
+    # needs the same columns both times do they share one shuffle.
+    ties = ["event_type", "_source_id", "event_subtype", "event_outcome", "is_negative_event", "event_details"]
+    seq = sequence_rows(events, ["member_id"], "event_timestamp", ties,
                         seq_col="event_sequence", prev=["event_timestamp"], slot_seconds=QUARTER,
                         attributes=members.select("member_id", *MEMBER_COLUMNS))
     gap = (F.unix_seconds("event_timestamp") - F.unix_seconds("prev_event_timestamp")) / 3600.0
