@@ -21,10 +21,10 @@ def test_unread_member_check_joins_nothing(spark, capsys):
 
 
 def test_interval_join_reads_only_what_is_asked(spark, capsys):
-    calls = spark.range(4).selectExpr("id", "CAST(id AS string) AS k", "timestamp_seconds(id) AS t", "concat('remark', id) AS remark")
+    calls = spark.range(4).selectExpr("id", "IF(id < 3, CAST(id AS string), NULL) AS k", "timestamp_seconds(id) AS t", "concat('remark', id) AS remark")
     fails = spark.range(4).selectExpr("CAST(id AS string) AS k", "timestamp_seconds(id - 1) AS f")
     pairs = interval_join(calls, fails, "k", "t", "f", 60, how="left")
-    assert pairs.where("f IS NOT NULL").count() == 4
+    assert pairs.where("f IS NOT NULL").count() == 3
     assert "remark" not in _plan(pairs.select("id", "f"), capsys)
 
 
