@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from memberlens.operators.intervals import interval_join
 from memberlens.plans.gold import MEMBER_COLUMNS, member_journey_timeline
-from memberlens.plans.silver import member_exists
+from memberlens.plans.silver import clean_claims, member_exists
+from memberlens.schemas import bronze_schema
 
 
 def _plan(df, capsys) -> str:
@@ -20,6 +21,17 @@ def test_unread_member_check_joins_nothing(spark, capsys):
     assert "Join" not in _plan(checked.select("id"), capsys)
 
 
+def test_merged_rows_are_not_sorted_out_again(spark, capsys):
+    # Made-up claims of a known member, one who joined since, and one nobody knows.
+    rows = spark.createDataFrame([("C1", "M1"), ("C2", "M2"), ("C3", "M3"), (None, None)], "claim_id string, member_id string")
+    empty = spark.createDataFrame([], bronze_schema("claims"))
+    merged = empty.unionByName(rows, allowMissingColumns=True).selectExpr("*", "CASE claim_id WHEN 'C1' THEN true WHEN 'C2' THEN false END AS member_exists")
+    members = spark.createDataFrame([("M1",), ("M2",)], "member_id string")
+    cleaned = clean_claims(merged, members)
+    assert {r["claim_id"]: r["member_exists"] for r in cleaned.collect()} == {"C1": True, "C2": True, "C3": False, None: False}
+    assert "Window" not in _plan(cleaned, capsys)
+
+
 def test_interval_join_reads_only_what_is_asked(spark, capsys):
     calls = spark.range(4).selectExpr("id", "IF(id < 3, CAST(id AS string), NULL) AS k", "timestamp_seconds(id) AS t", "concat('remark', id) AS remark")
     fails = spark.range(4).selectExpr("CAST(id AS string) AS k", "timestamp_seconds(id - 1) AS f")
