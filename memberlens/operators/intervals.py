@@ -180,7 +180,9 @@ def count_around(events: DataFrame, on: str, ts: str, asked: Column, counts: dic
     near = Window.partitionBy(on, "_block").orderBy("_at")
     found = []
     for i, (name, (_, back, ahead)) in enumerate(counts.items()):
-        sides = [(-back * 1_000_000, -1)] * bool(back) + [(1, ahead * 1_000_000)] * bool(ahead)
-        found.append(sum((F.count(f"_n_{i}").over(near.rangeBetween(*side)) for side in sides), F.lit(0)).cast("long").alias(name))
+        # What lies between two moments is counted as the difference of two running counts: each row is counted once,
+        # where a frame with two moving ends would be counted anew for every row.
+        upto = [F.count(f"_n_{i}").over(near.rangeBetween(Window.unboundedPreceding, at)) for at in (-1, -back * 1_000_000 - 1, ahead * 1_000_000, 0)]
+        found.append(((upto[0] - upto[1] if back else F.lit(0)) + (upto[2] - upto[3] if ahead else F.lit(0))).cast("long").alias(name))
     own = F.col("_asked") & F.col("_block").eqNullSafe(time_bin(ts, width))
     return placed.select(*events.columns, own.alias("_own"), *found).where("_own").drop("_own")

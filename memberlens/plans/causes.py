@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions.columns import count_if, midnight
 from memberlens.operators.coverage import greedy_cover, option_sets
-from memberlens.operators.intervals import count_near, interval_join, latest_match
-from memberlens.operators.sequence import sequence_rows
+from memberlens.operators.intervals import count_around, interval_join
 from memberlens.plans.silver import attach_members, detect_repeat_calls
 from memberlens.settings import DEFAULT, Settings
 
@@ -21,20 +20,16 @@ def attempt_histories(digital: DataFrame, calls: DataFrame, members: DataFrame,
     """Each known member's online attempts: whether a call followed within ``hours``, whether a failure came in the
     ``hours`` before, and how many calls (0, 1, or 2 for more) in the ``days`` before.
 
-    The two latest calls before an attempt settle that number, so a busy member's calls are never counted one by one."""
-    attempts = attach_members(digital, members, ["tenure_bucket"], "inner").select(
-        "member_id", "interaction_type", "interaction_timestamp", "is_failure", "tenure_bucket", "outcome").dropna(
-        subset=["interaction_type", "interaction_timestamp", "outcome"]).drop("outcome")
-    made = calls.select("member_id", "call_timestamp").dropna()
-    followed = count_near(attempts, made, "member_id", "interaction_timestamp", "call_timestamp", hours * HOUR, {"calls_after": F.lit(True)}, after=True)
-    failed = attempts.where("is_failure").select("member_id", F.col("interaction_timestamp").alias("failed_at"))
-    failed = latest_match(followed, failed, "member_id", "interaction_timestamp", "failed_at", [], hours * HOUR)
-    failed = failed.withColumn("failed_before", F.col("match").isNotNull()).drop("match")
-    numbered = sequence_rows(made, ["member_id"], "call_timestamp", prev=["call_timestamp"]).drop("seq")
-    recent = latest_match(failed, numbered, "member_id", "interaction_timestamp", "call_timestamp", [], days * DAY)
-    reach = F.col("interaction_timestamp") - F.make_dt_interval(F.lit(days))
-    earlier = F.when(F.col("match").isNull(), 0).when(F.col("match.prev_call_timestamp") >= reach, 2).otherwise(1)
-    return recent.select("interaction_type", "tenure_bucket", "is_failure", "failed_before", earlier.alias("calls_before"), (F.col("calls_after") > 0).alias("called"))
+    Attempts and calls are dealt out together once, and all three looks are taken there."""
+    attempts = attach_members(digital, members, ["tenure_bucket"], "inner").dropna(subset=["interaction_type", "interaction_timestamp", "outcome"])
+    events = attempts.select(
+        "member_id", F.col("interaction_timestamp").alias("at"), "interaction_type", "tenure_bucket", "is_failure", F.lit(False).alias("is_call"),
+    ).unionByName(calls.select("member_id", F.col("call_timestamp").alias("at"), F.lit(True).alias("is_call")).dropna(), allowMissingColumns=True)
+    is_call = F.col("is_call")
+    seen = count_around(events, "member_id", "at", ~is_call, {
+        "calls_after": (is_call, 0, hours * HOUR), "failures": (~is_call & F.col("is_failure"), hours * HOUR, 0), "calls": (is_call, days * DAY, 0)})
+    return seen.select("interaction_type", "tenure_bucket", "is_failure", (F.col("failures") > 0).alias("failed_before"),
+                       F.least("calls", F.lit(2)).alias("calls_before"), (F.col("calls_after") > 0).alias("called"))
 
 
 def calls_caused_by_failures(digital: DataFrame, calls: DataFrame, members: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

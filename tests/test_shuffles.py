@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from memberlens.operators.intervals import interval_join
+from memberlens.plans.causes import attempt_histories
 from memberlens.plans.gold import MEMBER_COLUMNS, member_journey_timeline
 from memberlens.plans.silver import clean_claims, member_exists
 from memberlens.schemas import bronze_schema
@@ -32,6 +33,15 @@ def test_merged_rows_are_not_sorted_out_again(spark, capsys):
     assert "Window" not in _plan(cleaned, capsys)
 
 
+def test_attempts_and_calls_are_dealt_out_once(spark, capsys):
+    digital = spark.range(3).selectExpr("'m' AS member_id", "'pay' AS interaction_type", "'failure' AS outcome", "true AS is_failure",
+                                        "timestamp_seconds(id * 7200) AS interaction_timestamp")
+    calls = spark.range(2).selectExpr("'m' AS member_id", "timestamp_seconds(3600) AS call_timestamp")
+    seen = attempt_histories(digital, calls, spark.sql("SELECT 'm' AS member_id, 'new' AS tenure_bucket"))
+    assert sorted(r[3:] for r in seen.collect()) == [(False, 0, True), (True, 2, False), (True, 2, False)]
+    assert _plan(seen.select("*"), capsys).count("Union") == 1
+
+
 def test_interval_join_reads_only_what_is_asked(spark, capsys):
     calls = spark.range(4).selectExpr("id", "IF(id < 3, CAST(id AS string), NULL) AS k", "timestamp_seconds(id) AS t", "concat('remark', id) AS remark")
     fails = spark.range(4).selectExpr("CAST(id AS string) AS k", "timestamp_seconds(id - 1) AS f")
