@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.plans import gold, silver
-from memberlens.plans.timeline import touched_members, with_keys
+from memberlens.plans.timeline import moved_keys, touched_members, versions_of, with_keys
 from memberlens.schemas import FEED_KEYS
 from memberlens.settings import DEFAULT, Settings
+from memberlens.sources.stored import written
 
 MART_FEEDS = ("members", "digital_interactions", "call_center")
 LEAKAGE, DEMAND = "digital_call_leakage", "repeat_calls_analysis"
@@ -49,9 +50,11 @@ MEANS = ["avg_handle_time", "total_cost"]
 
 def member_sums(calls: DataFrame) -> DataFrame:
     """Sums of both marts by group and member, from silver calls (one row per call and matching failure)."""
-    leaked = calls.where("is_digital_leakage").withColumn("mart", F.lit(LEAKAGE))
-    every = calls.withColumn("mart", F.lit(DEMAND)).withColumn("failed_interaction_type", F.lit(None).cast("string"))
-    summed = leaked.unionByName(every).groupBy(*GROUP, "member_id").agg(*[F.expr(total).alias(name) for name, total in SUMS.items()])
+    # A leaked call counts in both marts. It is doubled here, so that what gives the calls runs once.
+    marts = F.when(F.col("is_digital_leakage"), F.array(F.lit(LEAKAGE), F.lit(DEMAND))).otherwise(F.array(F.lit(DEMAND)))
+    failure = F.when(F.col("mart") == LEAKAGE, F.col("failed_interaction_type"))
+    counted = calls.withColumn("mart", F.explode(marts)).withColumn("failed_interaction_type", failure)
+    summed = counted.groupBy(*GROUP, "member_id").agg(*[F.expr(total).alias(name) for name, total in SUMS.items()])
     for mart, names in UNSEEN.items():
         summed = summed.withColumns({name: F.when(F.col("mart") != mart, F.col(name)).otherwise(0) for name in names})
     return summed
@@ -105,13 +108,10 @@ class MartStore:
         totals = group_totals(self.spark.read.parquet(self.sums).where(F.col("run") == run))
         self._write(totals.withColumn("change", F.lit("insert")), self.groups, run)
 
-    def _touched(self, rows: Mapping[str, DataFrame], members: DataFrame, calls: DataFrame) -> DataFrame:
-        """Sums of the calls that ``members`` made, and of those without a member among ``calls``."""
-        needed = {}
-        for feed in MART_FEEDS:
-            # All versions of each row that a touched member has or had, to find the current one.
-            named = rows[feed].join(members, "member_id", "left_semi")
-            needed[feed] = with_keys(rows[feed], named.unionByName(calls) if feed == "call_center" else named, FEED_KEYS[feed])
+    def _touched(self, rows: Mapping[str, DataFrame], members: DataFrame, calls: DataFrame, keys: Mapping[str, DataFrame]) -> DataFrame:
+        """Sums of the calls that ``members`` made, and of those without a member among ``calls``. ``keys`` has those of
+        each feed that :func:`versions_of` needs."""
+        needed = {feed: versions_of(rows[feed], members, keys[feed], FEED_KEYS[feed]) for feed in MART_FEEDS}
         found = self._calls(needed)
         nobody = with_keys(found.where("member_id IS NULL"), calls, "call_id")
         return member_sums(found.join(members, "member_id", "left_semi").select(found.columns).unionByName(nobody))
@@ -119,18 +119,21 @@ class MartStore:
     def update(self, stored: Mapping[str, DataFrame], batch: Mapping[str, DataFrame], run: int) -> DataFrame:
         """Bring both marts up to date with ``batch``, given the bronze rows stored before. ``run`` must exceed
         earlier ones. Returns the groups that changed, as :meth:`changes` does."""
-        members = touched_members(stored, batch, MART_FEEDS).checkpoint()
+        # Stored, so that Spark knows how few they are and takes them to the tables' rows.
+        batch = {feed: written(batch[feed]) for feed in MART_FEEDS}
+        members = written(touched_members(stored, batch, MART_FEEDS))
         every = {feed: stored[feed].unionByName(batch[feed]) for feed in MART_FEEDS}
-        before, after = (self._touched(rows, members, batch["call_center"]) for rows in (stored, every))
+        keys = {feed: moved_keys(every[feed], FEED_KEYS[feed]) for feed in MART_FEEDS}
+        keys["call_center"] = keys["call_center"].unionByName(batch["call_center"].select("call_id"))
+        before, after = (self._touched(rows, members, batch["call_center"], keys) for rows in (stored, every))
         taken_back = before.withColumns({c: (-F.col(c)).cast(kind) for c, kind in before.dtypes if c in SUMS})
         self._write(_added(after.unionByName(taken_back)), self.sums, run)
 
         log = self.spark.read.parquet(self.sums).where(F.col("run") <= run)
-        touched = log.where(F.col("run") == run).select(*GROUP).distinct()
+        touched = written(log.where(F.col("run") == run).select(*GROUP).distinct())
         sums = log.join(touched, _same(log, touched), "left_semi")
         new = group_totals(_added(sums))
-        old = self._stored(run - 1)
-        old = old.join(touched, _same(old, touched), "left_semi")
+        old = self._stored(run - 1, touched)
         values = F.struct(*COUNTS, *MEANS)
         sides = new.select(*GROUP, values.alias("new")).unionByName(old.select(*GROUP, values.alias("old")), allowMissingColumns=True)
         both = sides.groupBy(*GROUP).agg(F.max("old").alias("old"), F.max("new").alias("new"))
@@ -139,9 +142,10 @@ class MartStore:
         self._write(changed.select(*GROUP, F.coalesce("new", "old").alias("value"), "change").select(*GROUP, "value.*", "change"), self.groups, run)
         return self.changes(run)
 
-    def _stored(self, run: int | None = None) -> DataFrame:
-        """The groups as they stand after ``run``, or now."""
+    def _stored(self, run: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The groups as they stand after ``run``, or now; all, or those ``among`` the given ones."""
         rows = self.spark.read.parquet(self.groups)
+        rows = rows if among is None else rows.join(among, _same(rows, among), "left_semi")
         rows = rows if run is None else rows.where(F.col("run") <= run)
         newest = Window.partitionBy(*GROUP).orderBy(F.col("run").desc())
         return rows.withColumn("_age", F.row_number().over(newest)).where("_age = 1 AND change != 'delete'").drop("_age", "run", "change")

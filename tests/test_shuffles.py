@@ -5,7 +5,9 @@ from __future__ import annotations
 from memberlens.operators.intervals import interval_join
 from memberlens.plans.causes import attempt_histories
 from memberlens.plans.gold import MEMBER_COLUMNS, member_journey_timeline
+from memberlens.plans.marts import member_sums
 from memberlens.plans.silver import clean_claims, member_exists
+from memberlens.plans.timeline import moved_keys, versions_of
 from memberlens.schemas import bronze_schema
 
 
@@ -42,6 +44,26 @@ def test_attempts_and_calls_are_dealt_out_once(spark, capsys):
     assert _plan(seen.select("*"), capsys).count("Union") == 1
 
 
+def test_both_marts_share_one_pass_over_the_calls(spark, capsys):
+    calls = spark.range(3).selectExpr(
+        "DATE '2024-01-05' AS call_date", "'bill' AS call_topic", "'HMO' AS plan_type", "'a' AS segment", "'new' AS tenure_bucket", "'m' AS member_id",
+        "IF(id = 0, 'pay', NULL) AS failed_interaction_type", "id = 0 AS is_digital_leakage", "1.5D AS handle_time_minutes", "12.5D AS estimated_call_cost",
+        "'negative' AS sentiment_clean", "true AS is_repeat_call", "true AS transferred", "true AS resolved")
+    sums = member_sums(calls)
+    assert sorted((r["mart"], r["failed_interaction_type"], r["calls"]) for r in sums.collect()) == [
+        ("digital_call_leakage", "pay", 1), ("repeat_calls_analysis", None, 3)]
+    assert _plan(sums.select("*"), capsys).count("Range (") == 1
+
+
+def test_versions_are_found_by_member(spark):
+    # Made-up rows: k1 went from a to b, k2 lost its member, k3 stayed with a and k4 with c.
+    rows = spark.createDataFrame([("k1", "a"), ("k1", "b"), ("k2", "a"), ("k2", None), ("k3", "a"), ("k3", "a"), ("k4", "c")], "k string, member_id string")
+    keys = moved_keys(rows, "k")
+    assert sorted(r["k"] for r in keys.collect()) == ["k1", "k2"]
+    found = versions_of(rows, spark.createDataFrame([("a",)], "member_id string"), keys, "k").select("k", "member_id")
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.where("k <> 'k4'").collect()))
+
+
 def test_interval_join_reads_only_what_is_asked(spark, capsys):
     calls = spark.range(4).selectExpr("id", "IF(id < 3, CAST(id AS string), NULL) AS k", "timestamp_seconds(id) AS t", "concat('remark', id) AS remark")
     fails = spark.range(4).selectExpr("CAST(id AS string) AS k", "timestamp_seconds(id - 1) AS f")
